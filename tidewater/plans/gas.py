@@ -275,3 +275,123 @@ def backfill_refresh(spark: SparkSession, flows: DataFrame, table: VersionedTabl
 def gas_flows_weekly_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly refresh at the last gas day with violating records quarantined, not fatal."""
     return gas_flows_weekly(spark, data_dir, fail_on_violation=False)
+
+
+# ---- independent restatements in SQL (DuckDB dialect), used to check the jobs above -------
+
+WINNING_COPY_SQL = """
+WITH ranked AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY id ORDER BY TRY_CAST(lastUpdateDateTime AS TIMESTAMPTZ) DESC NULLS LAST,
+                            fetched_at DESC, value DESC NULLS LAST) AS pick,
+         count(*) OVER (PARTITION BY id) AS copies
+  FROM gas_flows
+), revisions AS (
+  SELECT id, count(*) AS revisions FROM (SELECT DISTINCT id, lastUpdateDateTime, value FROM gas_flows) GROUP BY id
+)
+SELECT r.* EXCLUDE (pick, copies), CAST(copies AS BIGINT) AS copies, CAST(v.revisions AS BIGINT) AS revisions
+FROM ranked r JOIN revisions v ON r.id = v.id
+WHERE pick = 1
+"""
+
+LATEST_REVISION_SQL = f"""
+SELECT id, pointKey, directionKey, periodFrom, value, value_quoted, lastUpdateDateTime, fetched_at, copies, revisions
+FROM ({WINNING_COPY_SQL})
+"""
+
+DAILY_POINT_TOTALS_SQL = f"""
+WITH latest AS ({LATEST_REVISION_SQL}),
+marked AS (
+  SELECT TRY_CAST(substr(periodFrom, 1, 10) AS DATE) AS gas_day, pointKey, lower(directionKey) AS direction,
+         coalesce(regexp_full_match(value, '-?[0-9]+'), false) AS usable, value
+  FROM latest
+)
+SELECT gas_day, pointKey, direction,
+       CAST(coalesce(sum(CASE WHEN usable THEN TRY_CAST(value AS BIGINT) END), 0) AS BIGINT) AS energy_kwh,
+       CAST(count(*) AS BIGINT) AS records,
+       CAST(count(*) FILTER (WHERE NOT usable) AS BIGINT) AS unusable
+FROM marked
+GROUP BY gas_day, pointKey, direction
+"""
+
+NATIONAL_DAILY_BALANCE_SQL = f"""
+WITH totals AS ({DAILY_POINT_TOTALS_SQL}),
+joined AS (SELECT t.*, p.country_code FROM totals t LEFT JOIN flow_points p ON t.pointKey = p.point_key),
+orphans AS (SELECT gas_day, sum(energy_kwh) AS orphan_kwh FROM joined WHERE country_code IS NULL GROUP BY gas_day),
+known AS (
+  SELECT gas_day, country_code,
+         CAST(sum(CASE WHEN direction = 'entry' THEN energy_kwh END) AS BIGINT) AS entry_kwh,
+         CAST(sum(CASE WHEN direction = 'exit' THEN energy_kwh END) AS BIGINT) AS exit_kwh
+  FROM joined WHERE country_code IS NOT NULL GROUP BY gas_day, country_code
+)
+SELECT k.gas_day, country_code, entry_kwh, exit_kwh,
+       CAST(coalesce(entry_kwh, 0) - coalesce(exit_kwh, 0) AS BIGINT) AS net_kwh,
+       CAST(coalesce(orphan_kwh, 0) AS BIGINT) AS orphan_kwh
+FROM known k LEFT JOIN orphans o ON k.gas_day = o.gas_day
+"""
+
+WEEKLY_CHANGE_SQL = f"""
+WITH totals AS ({DAILY_POINT_TOTALS_SQL})
+SELECT t.gas_day, t.pointKey, t.direction, t.energy_kwh, p.energy_kwh AS prev_week_kwh,
+       CASE WHEN p.energy_kwh IS NULL OR p.energy_kwh = 0 THEN NULL
+            ELSE 100.0 * (t.energy_kwh - p.energy_kwh) / p.energy_kwh END AS change_pct,
+       CAST((SELECT sum(r.energy_kwh) FROM totals r
+             WHERE r.pointKey IS NOT DISTINCT FROM t.pointKey AND r.direction IS NOT DISTINCT FROM t.direction
+               AND r.gas_day BETWEEN t.gas_day - 6 AND t.gas_day) AS BIGINT) AS rolling_7d_kwh
+FROM totals t
+LEFT JOIN totals p ON p.pointKey IS NOT DISTINCT FROM t.pointKey AND p.direction IS NOT DISTINCT FROM t.direction
+                  AND p.gas_day = t.gas_day - 7
+"""
+
+FLOWS_ENRICHED_SQL = f"""
+SELECT l.id, l.pointKey, coalesce(p.point_label, l.pointLabel) AS point_label, p.point_type, p.country_code,
+       p.is_active, l.periodFrom, l.value
+FROM ({WINNING_COPY_SQL}) l
+LEFT JOIN flow_points p ON l.pointKey = p.point_key
+"""
+
+REVISION_LOG_SQL = """
+WITH revisions AS (
+  SELECT id, lastUpdateDateTime, value, min(fetched_at) AS first_seen
+  FROM gas_flows GROUP BY id, lastUpdateDateTime, value
+), ordered AS (
+  SELECT *,
+         lag(value) OVER w AS old_value, lag(lastUpdateDateTime) OVER w AS old_updated, row_number() OVER w AS n
+  FROM revisions
+  WINDOW w AS (PARTITION BY id ORDER BY TRY_CAST(lastUpdateDateTime AS TIMESTAMPTZ) ASC NULLS FIRST,
+               value ASC NULLS FIRST, lastUpdateDateTime)
+)
+SELECT id, old_value, value AS new_value, old_updated, lastUpdateDateTime AS new_updated, first_seen
+FROM ordered
+WHERE n > 1 AND value IS DISTINCT FROM old_value
+"""
+
+LATE_ARRIVALS_SQL = """
+SELECT id, fetched_at, periodTo,
+       (epoch_us(fetched_at) - epoch_us(TRY_CAST(periodTo AS TIMESTAMPTZ))) / 3.6e9 AS delay_hours
+FROM gas_flows
+WHERE fetched_at > TRY_CAST(periodTo AS TIMESTAMPTZ) + INTERVAL 7 DAY
+"""
+
+COVERAGE_GAPS_SQL = f"""
+WITH latest AS ({LATEST_REVISION_SQL}),
+days AS (
+  SELECT DISTINCT pointKey, lower(directionKey) AS direction, TRY_CAST(substr(periodFrom, 1, 10) AS DATE) AS gas_day
+  FROM latest WHERE TRY_CAST(substr(periodFrom, 1, 10) AS DATE) IS NOT NULL
+), spans AS (
+  SELECT pointKey, direction, min(gas_day) AS lo, max(gas_day) AS hi FROM days GROUP BY pointKey, direction
+), calendar AS (
+  SELECT pointKey, direction, CAST(d AS DATE) AS gas_day
+  FROM spans, LATERAL generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY) AS g(d)
+), missing AS (
+  SELECT c.* FROM calendar c
+  WHERE NOT EXISTS (SELECT 1 FROM days x WHERE x.pointKey IS NOT DISTINCT FROM c.pointKey
+                    AND x.direction IS NOT DISTINCT FROM c.direction AND x.gas_day = c.gas_day)
+), grouped AS (
+  SELECT *, gas_day - CAST(row_number() OVER (PARTITION BY pointKey, direction ORDER BY gas_day) AS INTEGER) AS run
+  FROM missing
+)
+SELECT pointKey, direction, gas_day,
+       CAST(count(*) OVER (PARTITION BY pointKey, direction, run) AS INTEGER) AS gap_length
+FROM grouped
+"""

@@ -142,3 +142,114 @@ def dataset_freshness(spark: SparkSession, data_dir: str, as_of: datetime | None
     age = (F.lit(int(as_of.timestamp() * 1_000_000)) - F.unix_micros(stamp)) / 3.6e9
     return latest.select(*TABLE, "snapshot_stamp", cadence.alias("cadence_days"), age.alias("age_hours")) \
         .withColumn("stale", F.col("age_hours") > 24 * F.col("cadence_days"))
+
+
+# ---- independent restatements in SQL (DuckDB dialect), used to check the jobs above -------
+
+NEWEST_COMPLETE_SNAPSHOT_SQL = """
+WITH snaps AS (
+  SELECT workspace, dataset, snapshot_stamp, bool_and(is_complete) AS complete, count(*) AS file_count,
+         sum(size_bytes) AS size_bytes, sum(row_count) AS row_count
+  FROM lake_files WHERE layer = 'bronze' GROUP BY workspace, dataset, snapshot_stamp
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY workspace, dataset ORDER BY snapshot_stamp DESC) AS pick
+  FROM snaps WHERE complete
+)
+SELECT workspace, dataset, snapshot_stamp, CAST(file_count AS BIGINT) AS file_count,
+       CAST(size_bytes AS BIGINT) AS size_bytes, CAST(row_count AS BIGINT) AS row_count
+FROM ranked WHERE pick = 1
+"""
+
+RETENTION_PLAN_SQL = """
+WITH snaps AS (
+  SELECT workspace, dataset, snapshot_stamp, bool_and(is_complete) AS complete
+  FROM lake_files WHERE layer = 'bronze' GROUP BY workspace, dataset, snapshot_stamp
+), ranked AS (
+  SELECT *, CASE WHEN complete THEN row_number() OVER (PARTITION BY workspace, dataset, complete
+                                                       ORDER BY snapshot_stamp DESC) END AS complete_rank,
+         max(CASE WHEN complete THEN snapshot_stamp END) OVER (PARTITION BY workspace, dataset) AS newest
+  FROM snaps
+), marked AS (
+  SELECT workspace, dataset, snapshot_stamp FROM ranked
+  WHERE (complete AND complete_rank > 3) OR (NOT complete AND snapshot_stamp < newest)
+)
+SELECT f.workspace, f.dataset, f.snapshot_stamp, f.path, f.size_bytes
+FROM lake_files f JOIN marked m
+  ON f.workspace = m.workspace AND f.dataset = m.dataset AND f.snapshot_stamp = m.snapshot_stamp
+WHERE f.layer = 'bronze'
+"""
+
+COMMIT_TIME_TEXT_SQL = """
+SELECT file_id, commit_ms,
+       CASE WHEN commit_ms < 0 OR commit_ms > 253402300799999 THEN 'Invalid: ' || CAST(commit_ms AS VARCHAR)
+            ELSE strftime(make_timestamp(commit_ms * 1000), '%Y-%m-%d %H:%M:%S') END AS formatted
+FROM lake_files WHERE commit_ms IS NOT NULL
+"""
+
+READER_ROUTE_SQL = """
+WITH named AS (SELECT file_id, path, regexp_extract(path, '[^/]*$') AS name FROM lake_files)
+SELECT file_id, path, CASE WHEN contains(name, '.') THEN lower(regexp_extract(name, '[^.]*$')) ELSE '' END AS ext,
+       CASE WHEN lower(regexp_extract(name, '[^.]*$')) IN ('xlsx', 'xls', 'xlsm') AND contains(name, '.') THEN 'excel'
+            WHEN lower(regexp_extract(name, '[^.]*$')) = 'csv' AND contains(name, '.') THEN 'csv'
+            WHEN lower(regexp_extract(name, '[^.]*$')) = 'parquet' AND contains(name, '.') THEN 'parquet'
+            ELSE 'json' END AS reader
+FROM named
+"""
+
+CURRENT_VERSION_FILES_SQL = """
+SELECT workspace, dataset, version, path, size_bytes, row_count
+FROM lake_files f
+WHERE layer = 'silver' AND version = (SELECT max(version) FROM lake_files g WHERE g.layer = 'silver'
+                                      AND g.workspace = f.workspace AND g.dataset = f.dataset)
+"""
+
+TABLE_HISTORY_SQL = """
+WITH per_version AS (
+  SELECT workspace, dataset, version, arg_min(commit_ms, file_id) AS commit_ms, arg_min(operation, file_id) AS operation,
+         arg_min(user_metadata, file_id) AS user_metadata, count(*) AS file_count
+  FROM lake_files WHERE layer = 'silver' GROUP BY workspace, dataset, version
+)
+SELECT commit_ms AS timestamp, version, operation, user_metadata AS userMetadata, workspace, dataset,
+       CASE WHEN commit_ms < 0 OR commit_ms > 253402300799999 THEN 'Invalid: ' || CAST(commit_ms AS VARCHAR)
+            ELSE strftime(make_timestamp(commit_ms * 1000), '%Y-%m-%d %H:%M:%S') END AS formatted,
+       CAST(file_count AS BIGINT) AS file_count
+FROM per_version
+"""
+
+LAKE_INVENTORY_SQL = f"""
+WITH totals AS (
+  SELECT workspace, dataset, layer, count(*) AS total_files, sum(size_bytes) AS total_bytes,
+         max(modified_at) AS last_modified, max(CASE WHEN layer = 'silver' THEN version END) AS current_version
+  FROM lake_files GROUP BY workspace, dataset, layer
+), silver_current AS (
+  SELECT f.workspace, f.dataset, count(*) AS files, sum(f.size_bytes) AS bytes
+  FROM lake_files f JOIN totals t ON f.workspace = t.workspace AND f.dataset = t.dataset AND t.layer = 'silver'
+  WHERE f.layer = 'silver' AND f.version = t.current_version GROUP BY f.workspace, f.dataset
+), bronze_current AS ({NEWEST_COMPLETE_SNAPSHOT_SQL})
+SELECT t.workspace, t.dataset, t.layer, CAST(t.current_version AS BIGINT) AS current_version,
+       CASE WHEN t.layer = 'bronze' THEN b.snapshot_stamp END AS newest_stamp,
+       CAST(CASE WHEN t.layer = 'silver' THEN coalesce(s.files, 0) ELSE coalesce(b.file_count, 0) END AS BIGINT)
+         AS current_files,
+       CAST(CASE WHEN t.layer = 'silver' THEN coalesce(s.bytes, 0) ELSE coalesce(b.size_bytes, 0) END AS BIGINT)
+         AS current_bytes,
+       CAST(t.total_files AS BIGINT) AS total_files, CAST(t.total_bytes AS BIGINT) AS total_bytes, t.last_modified
+FROM totals t
+LEFT JOIN silver_current s ON t.workspace = s.workspace AND t.dataset = s.dataset AND t.layer = 'silver'
+LEFT JOIN bronze_current b ON t.workspace = b.workspace AND t.dataset = b.dataset AND t.layer = 'bronze'
+"""
+
+FRESHNESS_SQL = f"""
+WITH latest AS ({NEWEST_COMPLETE_SNAPSHOT_SQL}),
+as_of AS (SELECT max(modified_at) AS t FROM lake_files),
+aged AS (
+SELECT workspace, dataset, snapshot_stamp,
+       CAST(CASE WHEN dataset IN ('gas_flows', 'carbon_intensity', 'live_faults', 'flood_forecast') THEN 1
+                 WHEN dataset IN ('catalogue', 'charge_points_uk', 'charge_points_london', 'trade_barriers') THEN 7
+                 ELSE 30 END AS INTEGER) AS cadence_days,
+       (epoch_us((SELECT t FROM as_of))
+        - epoch_us(CAST(try_strptime(snapshot_stamp, '%Y%m%d_%H%M%S') AS TIMESTAMP) AT TIME ZONE 'UTC')) / 3.6e9
+         AS age_hours
+FROM latest
+)
+SELECT *, age_hours > 24 * cadence_days AS stale FROM aged
+"""
