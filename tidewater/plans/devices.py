@@ -252,9 +252,9 @@ def network_name(c: Column) -> Column:
 def network_device_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = current_devices(spark, data_dir)
     counts = cur.groupBy(network_name(F.col("DeviceNetworks")).alias("network")).agg(F.count(F.lit(1)).alias("devices"))
-    total = counts.agg(F.sum("devices").alias("total"))
-    return counts.join(F.broadcast(total), how="cross").select(
-        "network", "devices", (F.col("devices") / F.col("total")).alias("share"))
+    # the grand total is a single number, read once and applied as a literal
+    total = counts.agg(F.sum("devices")).first()[0] or 0
+    return counts.select("network", "devices", (F.col("devices") / F.lit(total)).cast("double").alias("share"))
 
 
 def network_distinct_devices_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
