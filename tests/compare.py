@@ -18,6 +18,8 @@ def _norm(v):
         if math.isnan(v):
             return "NaN"
         return float(f"{v:.9g}")
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v

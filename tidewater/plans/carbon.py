@@ -202,3 +202,87 @@ def carbon_intensity_forecast_model(spark: SparkSession, data_dir: str) -> DataF
     train = h.where(F.col("start_period") < cut)
     evaluate = intensity_history(read_table(spark, data_dir, "intensity_feed")).where(F.col("start_period") >= cut)
     return predict_intensity(fit_intensity_profile(train), evaluate)
+
+
+# ---- independent restatements in SQL (DuckDB dialect), used to check the jobs above -------
+
+INTENSITY_HISTORY_SQL = """
+WITH ok AS (
+  SELECT response_id, requested_at, CAST(body AS JSON) AS j
+  FROM intensity_feed WHERE http_status = 200 AND json_valid(body)
+), regions AS (
+  SELECT response_id, requested_at, unnest(CAST(j->'data' AS JSON[])) AS r
+  FROM ok WHERE json_type(j->'data') = 'ARRAY'
+), periods AS (
+  SELECT response_id, requested_at, TRY_CAST(r->>'regionid' AS BIGINT) AS region_id,
+         unnest(CAST(r->'data' AS JSON[])) AS p
+  FROM regions WHERE json_type(r->'data') = 'ARRAY'
+), numbered AS (
+  SELECT row_number() OVER () AS row_no, * FROM periods
+), rows AS (
+  SELECT row_no, response_id, requested_at, region_id,
+         CAST(try_strptime(p->>'from', '%Y-%m-%dT%H:%MZ') AS TIMESTAMP) AT TIME ZONE 'UTC' AS start_period,
+         CAST(try_strptime(p->>'to', '%Y-%m-%dT%H:%MZ') AS TIMESTAMP) AT TIME ZONE 'UTC' AS end_period,
+         CASE WHEN json_type(p->'intensity'->'forecast') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                THEN CAST(p->'intensity'->>'forecast' AS DOUBLE)
+              WHEN json_type(p->'intensity'->'forecast') = 'VARCHAR'
+                   AND regexp_full_match(p->'intensity'->>'forecast',
+                                         '\\s*[-+]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][-+]?[0-9]+)?\\s*')
+                THEN TRY_CAST(trim(p->'intensity'->>'forecast') AS DOUBLE) END AS intensity_forecast,
+         CASE WHEN json_type(p->'intensity'->'index') = 'VARCHAR' THEN p->'intensity'->>'index' END
+           AS intensity_index,
+         CASE WHEN json_type(p->'generationmix') = 'ARRAY' THEN CAST(p->'generationmix' AS JSON[]) END AS mix
+  FROM numbered
+  WHERE region_id IS NOT NULL
+), entries AS (
+  SELECT row_no, unnest(mix) AS e, unnest(range(1, len(mix) + 1)) AS pos FROM rows WHERE mix IS NOT NULL
+), last_entry AS (
+  SELECT row_no, e->>'fuel' AS fuel, arg_max(TRY_CAST(e->>'perc' AS DOUBLE), pos) AS perc
+  FROM entries WHERE json_type(e->'fuel') = 'VARCHAR' GROUP BY row_no, e->>'fuel'
+), mixes AS (
+  SELECT row_no, map(list(fuel ORDER BY fuel), list(perc ORDER BY fuel)) AS generation_mix
+  FROM last_entry GROUP BY row_no
+), with_mix AS (
+  SELECT r.*, CASE WHEN r.mix IS NULL THEN NULL ELSE coalesce(m.generation_mix, MAP {}) END AS generation_mix
+  FROM rows r LEFT JOIN mixes m ON r.row_no = m.row_no
+  WHERE r.start_period IS NOT NULL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY region_id, start_period ORDER BY requested_at DESC, response_id DESC)
+              AS pick
+  FROM with_mix
+)
+SELECT region_id, start_period, end_period, intensity_forecast, intensity_index, generation_mix, response_id
+FROM ranked WHERE pick = 1
+"""
+
+REGIONAL_DAILY_MEAN_SQL = f"""
+WITH h AS ({INTENSITY_HISTORY_SQL})
+SELECT region_id, CAST(timezone('UTC', start_period) AS DATE) AS day, CAST(count(*) AS BIGINT) AS periods,
+       avg(intensity_forecast) AS mean_intensity, min(intensity_forecast) AS min_intensity,
+       max(intensity_forecast) AS max_intensity,
+       CAST(count(*) FILTER (WHERE lower(intensity_index) IN ('high', 'very high')) AS BIGINT) AS high_periods
+FROM h GROUP BY region_id, CAST(timezone('UTC', start_period) AS DATE)
+"""
+
+REGION_RANK_SQL = f"""
+WITH h AS ({INTENSITY_HISTORY_SQL})
+SELECT start_period, region_id, intensity_forecast,
+       CAST(rank() OVER (PARTITION BY start_period ORDER BY intensity_forecast ASC NULLS LAST) AS INTEGER) AS rank,
+       CAST(count(*) OVER (PARTITION BY start_period) AS INTEGER) AS regions
+FROM h
+"""
+
+FUEL_SHARE_DAILY_SQL = f"""
+WITH h AS ({INTENSITY_HISTORY_SQL}),
+days AS (SELECT *, CAST(timezone('UTC', start_period) AS DATE) AS day FROM h),
+day_rows AS (SELECT day, count(*) AS n FROM days GROUP BY day),
+fuels AS (
+  SELECT day, region_id, start_period, lower(unnest(map_keys(generation_mix))) AS fuel,
+         unnest(map_values(generation_mix)) AS perc
+  FROM days WHERE generation_mix IS NOT NULL
+)
+SELECT f.day, fuel, avg(perc) AS avg_perc, CAST(count(DISTINCT (region_id, start_period)) AS BIGINT) AS reported,
+       CAST(any_value(d.n) - count(DISTINCT (region_id, start_period)) AS BIGINT) AS missing
+FROM fuels f JOIN day_rows d ON f.day = d.day
+GROUP BY f.day, fuel
+"""
