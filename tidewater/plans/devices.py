@@ -335,3 +335,26 @@ def device_colocation_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "component").select(
         F.col("node").alias("ChargeDeviceRef"), F.col("component").alias("group_id"), "group_size")
+
+
+# ---- independent restatement in SQL (DuckDB dialect), used to check the job above ---------
+
+DEVICE_REMOVALS_SQL = """
+WITH parsed AS (
+  SELECT download_id, CAST(device_json AS JSON) AS j FROM device_feed WHERE json_valid(device_json)
+), refs AS (
+  SELECT DISTINCT download_id,
+         CASE WHEN (j->'ChargeDeviceRef') IS NULL OR json_type(j->'ChargeDeviceRef') = 'NULL' THEN ''
+              WHEN json_type(j->'ChargeDeviceRef') = 'VARCHAR' THEN j->>'ChargeDeviceRef'
+              ELSE CAST(j->'ChargeDeviceRef' AS VARCHAR) END AS ChargeDeviceRef
+  FROM parsed WHERE json_type(j) = 'OBJECT'
+), downloads AS (
+  SELECT download_id, lead(download_id) OVER (ORDER BY download_id) AS next_download_id
+  FROM (SELECT DISTINCT download_id FROM refs WHERE ChargeDeviceRef <> '')
+)
+SELECT r.download_id, d.next_download_id, r.ChargeDeviceRef
+FROM refs r JOIN downloads d ON r.download_id = d.download_id
+WHERE r.ChargeDeviceRef <> '' AND d.next_download_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM refs n WHERE n.download_id = d.next_download_id
+                  AND n.ChargeDeviceRef = r.ChargeDeviceRef)
+"""
