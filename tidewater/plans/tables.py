@@ -94,20 +94,16 @@ def snapshot_stamps(spark: SparkSession, root: str, dataset: str) -> list[str]:
 
 # ---- versioned publishing --------------------------------------------------------------------
 
-def publish_with_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish odd barrier rows, then even rows with each mode; report the latest version."""
-    from tidewater.plans.barriers import flatten_barrier, split_valid
-
-    rows = flatten_barrier(split_valid(read_table(spark, data_dir, "barrier_feed"))[0])
-    a = rows.where(F.col("barrier_row_id") % 2 == 1)
-    b = rows.where(F.col("barrier_row_id") % 2 == 0)
-    root = scratch_dir(spark, "modes")
+def publish_modes_report(spark: SparkSession, first: DataFrame, second: DataFrame, root: str,
+                         modes: tuple[str, ...] = ("append", "overwrite", "ignore", "error")) -> DataFrame:
+    """For each write mode: publish ``first``, then ``second`` with that mode, and report the
+    latest version and its row count. ``error`` leaves the table as ``first`` left it."""
     out = []
-    for mode in ("append", "overwrite", "ignore", "error"):
+    for mode in modes:
         table = VersionedTable(spark, f"{root}/{mode}")
-        table.publish(a, mode="overwrite")
+        table.publish(first, mode="overwrite")
         try:
-            table.publish(b, mode=mode)
+            table.publish(second, mode=mode)
         except TableExistsError:
             pass
         latest = table.latest_version()
@@ -115,20 +111,14 @@ def publish_with_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "mode string, latest_version bigint, row_count bigint")
 
 
-def publish_silver_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Version 0 from the early catalogue fetches, version 1 from all with an extra column;
-    both read back after the second publish."""
-    from tidewater.plans.catalogue import flatten_items, parse_dates, parsed_items
-
-    feed = read_table(spark, data_dir, "catalogue_feed")
-    cut = datetime(2026, 4, 1, tzinfo=timezone.utc)
-    early = parse_dates(flatten_items(parsed_items(feed.where(F.col("fetched_at") < F.lit(cut)))))
-    full = parse_dates(flatten_items(parsed_items(feed))).withColumn("run_label", F.lit("v1"))
-    table = VersionedTable(spark, f"{scratch_dir(spark, 'publish')}/catalogue")
-    table.publish(early, mode="overwrite")
-    table.publish(full, mode="overwrite")
+def publish_versions_report(spark: SparkSession, frames: list[DataFrame], root: str) -> DataFrame:
+    """Publish each frame in turn as a full overwrite (data and schema), then read every version
+    back and report its row and column counts: older versions stay readable as written."""
+    table = VersionedTable(spark, root)
+    for df in frames:
+        table.publish(df, mode="overwrite")
     out = []
-    for v in (0, 1):
+    for v in range(len(frames)):
         df = table.read(v)
         out.append(Row(version=v, row_count=df.count(), column_count=len(df.columns)))
-    return spark.createDataFrame(out, "version bigint, row_count bigint, column_count int")
+    return spark.createDataFrame(out, "version bigint, row_count bigint, column_count int")
\ No newline at end of file
