@@ -43,14 +43,23 @@ def revision_order() -> list[Column]:
             F.col("value").alias("_o_value")]
 
 
-def latest_revision(flows: DataFrame) -> DataFrame:
+REVISION_KEYS = ["id", "lastUpdateDateTime", "value", "fetched_at"]
+
+
+def latest_revision(flows: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per id with ``copies`` (all rows) and ``revisions`` (distinct update/value pairs).
 
     Two combining aggregations: first per (id, update time, value), which folds exact repeats
-    and re-fetched copies of a revision, then per id over the few revisions left.
+    and re-fetched copies of a revision, then per id over the few revisions left. ``keep`` names
+    the other columns a caller needs; only those ride along (and are read from the files),
+    since struct fields carried through an aggregate are not pruned by the optimizer.
     """
+    if keep is not None:
+        flows = flows.select(*REVISION_KEYS, *[c for c in keep if c not in REVISION_KEYS])
     payload = F.struct(*revision_order(), *[F.col(c) for c in flows.columns])
-    per_revision = flows.groupBy("id", "lastUpdateDateTime", "value").agg(
+    # copies of one id land in different daily fetches, so a map-side combine folds little;
+    # one shuffle by id lets both aggregations below run inside each partition
+    per_revision = flows.repartition("id").groupBy("id", "lastUpdateDateTime", "value").agg(
         F.max(payload).alias("best"), F.count(F.lit(1)).alias("copies"))
     per_id = per_revision.groupBy("id").agg(
         F.max("best").alias("best"), F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("revisions"))
@@ -59,11 +68,15 @@ def latest_revision(flows: DataFrame) -> DataFrame:
 
 
 def gas_flow_latest_revision(spark: SparkSession, data_dir: str) -> DataFrame:
-    latest = latest_revision(read_table(spark, data_dir, "gas_flows"))
+    latest = latest_revision(read_table(spark, data_dir, "gas_flows"),
+                             ["pointKey", "directionKey", "periodFrom", "value_quoted"])
     return latest.select("id", "pointKey", "directionKey", "periodFrom", "value", "value_quoted",
                          "lastUpdateDateTime", "fetched_at", "copies", "revisions")
 
 
+TOTALS_INPUT = ["periodFrom", "pointKey", "directionKey"]
+
+
 def daily_point_totals(latest: DataFrame) -> DataFrame:
     usable = F.col("value").rlike(INTEGER_TEXT)
     return (
@@ -77,11 +90,11 @@ def daily_point_totals(latest: DataFrame) -> DataFrame:
 
 
 def gas_daily_point_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_point_totals(latest_revision(read_table(spark, data_dir, "gas_flows")))
+    return daily_point_totals(latest_revision(read_table(spark, data_dir, "gas_flows"), TOTALS_INPUT))
 
 
 def gas_national_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    totals = daily_point_totals(latest_revision(read_table(spark, data_dir, "gas_flows")))
+    totals = daily_point_totals(latest_revision(read_table(spark, data_dir, "gas_flows"), TOTALS_INPUT))
     points = read_table(spark, data_dir, "flow_points").select(F.col("point_key").alias("pointKey"), "country_code")
     # the point list is a small reference table; the planner broadcasts it when its size allows
     joined = totals.join(points, "pointKey", "left")
@@ -99,7 +112,7 @@ def gas_national_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gas_flow_weekly_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    totals = daily_point_totals(latest_revision(read_table(spark, data_dir, "gas_flows")))
+    totals = daily_point_totals(latest_revision(read_table(spark, data_dir, "gas_flows"), TOTALS_INPUT))
     day_no = F.unix_date("gas_day")
     w = Window.partitionBy("pointKey", "direction").orderBy(day_no)
     prev = F.max("energy_kwh").over(w.rangeBetween(-7, -7))
@@ -115,7 +128,7 @@ def gas_flow_weekly_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gas_flows_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    latest = latest_revision(read_table(spark, data_dir, "gas_flows"))
+    latest = latest_revision(read_table(spark, data_dir, "gas_flows"), ["pointKey", "pointLabel", "periodFrom"])
     points = read_table(spark, data_dir, "flow_points")
     joined = latest.join(points, latest["pointKey"] == points["point_key"], "left")
     return joined.select(
@@ -153,7 +166,7 @@ def gas_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def gas_point_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing days inside each point/direction's span, found from consecutive present days
     (no calendar cross product)."""
-    latest = latest_revision(read_table(spark, data_dir, "gas_flows"))
+    latest = latest_revision(read_table(spark, data_dir, "gas_flows"), TOTALS_INPUT)
     days = latest.select("pointKey", F.lower("directionKey").alias("direction"), gas_day().alias("gas_day")) \
         .where(F.col("gas_day").isNotNull()).distinct()
     w = Window.partitionBy("pointKey", "direction").orderBy("gas_day")
@@ -166,7 +179,7 @@ def gas_point_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gas_flow_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    totals = daily_point_totals(latest_revision(read_table(spark, data_dir, "gas_flows")))
+    totals = daily_point_totals(latest_revision(read_table(spark, data_dir, "gas_flows"), TOTALS_INPUT))
     q = F.percentile_approx("energy_kwh", [0.5, 0.95], 10000)
     return totals.groupBy("pointKey", "direction").agg(F.count(F.lit(1)).alias("days"), q.alias("q")).select(
         "pointKey", "direction", "days", F.col("q")[0].cast("bigint").alias("p50_kwh"),
