@@ -57,9 +57,9 @@ def latest_revision(flows: DataFrame, keep: list[str] | None = None) -> DataFram
     if keep is not None:
         flows = flows.select(*REVISION_KEYS, *[c for c in keep if c not in REVISION_KEYS])
     payload = F.struct(*revision_order(), *[F.col(c) for c in flows.columns])
-    # copies of one id land in different daily fetches, so a map-side combine folds little;
-    # one shuffle by id lets both aggregations below run inside each partition
-    per_revision = flows.repartition("id").groupBy("id", "lastUpdateDateTime", "value").agg(
+    # no shuffle by id alone: a record re-sent very many times would then sit in one task,
+    # while these combining aggregations fold its copies inside each map task first
+    per_revision = flows.groupBy("id", "lastUpdateDateTime", "value").agg(
         F.max(payload).alias("best"), F.count(F.lit(1)).alias("copies"))
     per_id = per_revision.groupBy("id").agg(
         F.max("best").alias("best"), F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("revisions"))
