@@ -170,3 +170,19 @@ def test_point_in_polygon_matches_brute_force(spark):
     got = {r.i: r.inside for r in df.select(
         "i", point_in_rings(F.col("x"), F.col("y"), polygon_rings(F.lit(wkt))).alias("inside")).collect()}
     assert got == {i: _inside_by_hand(x, y, rings) for i, (x, y) in enumerate(pts)}
+
+
+def test_rank_within_large_group_matches_brute_force(spark):
+    from tidewater.operators.rank import rank_desc_within
+
+    rnd = random.Random(5)
+    rows = [(i, "E" if i % 3 else rnd.choice(["S", "W", None]), rnd.choice([None, 1.0, 2.0, 2.0, 3.5, rnd.random()]))
+            for i in range(2000)]
+    df = spark.createDataFrame(rows, "id int, g string, v double").repartition(7)
+    got = {r.id: r.rank for r in rank_desc_within(df, "g", "v").collect()}
+    want = {}
+    for i, g, v in rows:
+        same = [w for _, h, w in rows if h == g]
+        larger = sum(1 for w in same if w is not None and (v is None or w > v))
+        want[i] = 1 + larger
+    assert got == want

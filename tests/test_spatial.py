@@ -61,3 +61,19 @@ def test_colocation_matches_every_pair(spark, data_root, sf):
     got = {r.ChargeDeviceRef: (r.group_id, r.group_size) for r in devices.device_colocation_groups(spark, small_dir).collect()}
     assert any(n > 1 for n in sizes.values())
     assert got == {ref: (c, sizes[c]) for ref, c in comps.items()}
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_area_size_rank_matches_counting(spark, data_root, sf):
+    directory = f"{data_root}/{sf}"
+    rows = [(r.feature_id, r.gsscode[0], r.areahectares) for r in areas.accepted_areas(spark, directory).collect()
+            if r.gsscode and not (r.areahectares is not None and math.isnan(r.areahectares))]
+    want = {}
+    for fid, nation, size in rows:
+        same = [s for _, n, s in rows if n == nation]
+        larger = sum(1 for s in same if s is not None and (size is None or s > size))
+        total = sum(s for s in same if s is not None)
+        want[fid] = (nation, 1 + larger, None if size is None else round(size / total, 12))
+    got = {r.feature_id: (r.nation, r.rank, None if r.share is None else round(r.share, 12))
+           for r in areas.area_size_rank(spark, directory).collect()}
+    assert got == want
