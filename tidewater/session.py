@@ -68,10 +68,3 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     out = fs.create(jpath, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-
-
-def remove_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created itself (never a caller-supplied path)."""
-    fs, jpath = hadoop_fs(spark, path)
-    if fs.exists(jpath):
-        fs.delete(jpath, True)
