@@ -185,9 +185,8 @@ def fit_intensity_profile(train: DataFrame) -> dict[str, DataFrame]:
 
 def predict_intensity(model: dict[str, DataFrame], rows: DataFrame, shrink: float = 5.0) -> DataFrame:
     keyed = rows.select("region_id", "start_period", _slot(F.col("start_period")))
-    # the overall mean is a single number, read once and applied as a literal
-    mu = model["mu"].first()["mu"]
-    joined = keyed.withColumn("mu", F.lit(mu).cast("double"))
+    # the overall mean is a single number, applied as a scalar subquery
+    joined = keyed.withColumn("mu", model["mu"].scalar().cast("double"))
     joined = joined.join(model["region"], "region_id", "left").join(model["slot"], ["region_id", "slot"], "left")
     region_level = F.coalesce(
         (F.col("region_mean") * F.col("region_n") + F.col("mu") * shrink) / (F.col("region_n") + shrink), F.col("mu"))

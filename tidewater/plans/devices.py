@@ -251,10 +251,12 @@ def network_name(c: Column) -> Column:
 
 def network_device_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = current_devices(spark, data_dir)
-    counts = cur.groupBy(network_name(F.col("DeviceNetworks")).alias("network")).agg(F.count(F.lit(1)).alias("devices"))
-    # the grand total is a single number, read once and applied as a literal
-    total = counts.agg(F.sum("devices")).first()[0] or 0
-    return counts.select("network", "devices", (F.col("devices") / F.lit(total)).cast("double").alias("share"))
+    counts = cur.groupBy(network_name(F.col("DeviceNetworks")).alias("network")) \
+        .agg(F.count(F.lit(1)).alias("devices"))
+    # the grand total as a scalar subquery: one number, and the planner reuses the per-network
+    # aggregation's shuffle for it, so the registry is parsed once
+    total = counts.agg(F.sum("devices")).scalar()
+    return counts.select("network", "devices", (F.col("devices") / total).cast("double").alias("share"))
 
 
 def network_distinct_devices_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
