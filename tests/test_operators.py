@@ -186,3 +186,14 @@ def test_rank_within_large_group_matches_brute_force(spark):
         larger = sum(1 for w in same if w is not None and (v is None or w > v))
         want[i] = 1 + larger
     assert got == want
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_gas_backfill_ends_as_last_weekly_refresh(spark, data_root, sf):
+    from tidewater.plans import gas
+
+    directory = f"{data_root}/{sf}"
+    final = gas.gas_refresh_overwrite(spark, directory)
+    weekly = gas.gas_flows_weekly(spark, directory, fail_on_violation=False).select(*final.columns)
+    assert sorted(map(tuple, final.collect()), key=str) == sorted(map(tuple, weekly.collect()), key=str)
+    assert final.count() > 0

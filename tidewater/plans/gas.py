@@ -272,10 +272,14 @@ def backfill_refresh(spark: SparkSession, flows: DataFrame, table: VersionedTabl
     start = table.latest_version()
     start = 0 if start is None else start + 1
     days = [first + timedelta(days=i) for i in range((last - first).days + 1)]
-    run_days = flows.select("*", F.explode(F.sequence(gas_day(), F.date_add(gas_day(), 7))).alias("as_of")) \
-        .where(F.col("as_of").between(F.lit(first), F.lit(last)))
+    # the run on day d sees every copy whose gas day lies in d-7..d, so the winner of (d, id) is
+    # the latest copy over the gas days of that id inside the window: fold copies per (id, gas
+    # day) first, then fan only the winners out to the eight run days that include them
     payload = F.struct(*revision_order(), *[F.col(c) for c in flows.columns])
-    per_day = run_days.groupBy("as_of", "id").agg(F.max(payload).alias("best")).select(
+    per_gas_day = flows.groupBy("id", gas_day().alias("_day")).agg(F.max(payload).alias("best"))
+    run_days = per_gas_day.select("id", "best", F.explode(F.sequence("_day", F.date_add("_day", 7))).alias("as_of")) \
+        .where(F.col("as_of").between(F.lit(first), F.lit(last)))
+    per_day = run_days.groupBy("as_of", "id").agg(F.max("best").alias("best")).select(
         "as_of", *[F.col(f"best.{c}").alias(c) for c in flows.columns])
     if fail_on_violation:
         C.fail_on_violations(per_day, value_rules(), ["as_of", "id"], "gas_flows")
