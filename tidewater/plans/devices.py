@@ -180,25 +180,35 @@ def contract_rules_flat(v: Column) -> list[C.Rule]:
     return rules
 
 
+CONNECTOR_TEXT_FIELDS = ("RatedOutputkW", "TetheredCable", "Validated", "ConnectorId", "ConnectorType")
+
+
+def _connector_rules(c: Column) -> list[C.Rule]:
+    rules = []
+    for key in CONNECTOR_TEXT_FIELDS:
+        n = J.node(c, key)
+        rules.append(C.Rule(key, "string_type", n.isNotNull() & ~F.is_variant_null(n) & ~J.is_json_string(n),
+                            F.try_variant_get(n, "$", "string")))
+    return rules
+
+
 def device_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every violation of the nested device contract per record, with list positions in the path."""
+    """Every violation of the nested device contract per record, with list positions in the path.
+
+    One pass over the registry: each record's JSON is parsed once, its top-level and per-connector
+    violations are gathered into one array, and that array is exploded."""
     parsed = parsed_devices(read_table(spark, data_dir, "device_feed"))
     v = F.col("v")
-    top = C.violations(parsed.where(J.is_object(v)), contract_rules_flat(v), ["doc_id"])
-    unparsable = parsed.where(~J.is_object(v)).select("doc_id", F.lit("$").alias("loc"), F.lit("json_invalid").alias("code"),
-                                                      F.lit(None).cast("string").alias("value"))
-    conns = parsed.select("doc_id", F.posexplode(J.get(v, "Connector", type="array<variant>")).alias("i", "c"))
-    c = F.col("c")
-    conn_rules = []
-    for key in ("RatedOutputkW", "TetheredCable", "Validated", "ConnectorId", "ConnectorType"):
-        n = J.node(c, key)
-        conn_rules.append(C.Rule(key, "string_type", n.isNotNull() & ~F.is_variant_null(n) & ~J.is_json_string(n),
-                                 F.try_variant_get(n, "$", "string")))
-    conn_v = C.with_violations(conns, conn_rules).select(
-        "doc_id", "i", F.explode("_violations").alias("e")).select(
-        "doc_id", F.concat(F.lit("Connector."), F.col("i").cast("string"), F.lit("."), F.col("e.loc")).alias("loc"),
-        F.col("e.code").alias("code"), F.col("e.value").alias("value"))
-    return top.unionByName(unparsable).unionByName(conn_v)
+    invalid = F.array(F.struct(F.lit("$").alias("loc"), F.lit("json_invalid").alias("code"),
+                               F.lit(None).cast("string").alias("value")))
+    top = F.when(J.is_object(v), C.violation_array(contract_rules_flat(v))).otherwise(invalid)
+    conns = J.get(v, "Connector", type="array<variant>")
+    per_connector = F.flatten(F.transform(conns, lambda c, i: F.transform(
+        C.violation_array(_connector_rules(c)),
+        lambda e: F.struct(F.concat(F.lit("Connector."), i.cast("string"), F.lit("."), e["loc"]).alias("loc"),
+                           e["code"].alias("code"), e["value"].alias("value")))))
+    found = F.concat(top, F.coalesce(per_connector, F.array().cast("array<struct<loc:string,code:string,value:string>>")))
+    return parsed.select("doc_id", F.explode(found).alias("e")).select("doc_id", "e.loc", "e.code", "e.value")
 
 
 # ---- current state ----------------------------------------------------------------------------
