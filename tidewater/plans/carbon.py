@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -60,7 +61,7 @@ def pivot_mix(mix: Column, fuels: list[str]) -> list[Column]:
             for f in fuels]
 
 
-def first_period_rows(valid: DataFrame) -> DataFrame:
+def first_period_rows(valid: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     v = F.col("v")
     region = J.node(v, "data", 0)
     period = J.node(region, "data", 0)
@@ -75,19 +76,31 @@ def first_period_rows(valid: DataFrame) -> DataFrame:
         J.get(period, "intensity", "forecast", type="double").alias("intensity_forecast"),
         J.get(period, "intensity", "index").alias("intensity_index"),
         *pivot_mix(mix, FUELS),
+        *keep,
     )
 
 
 def run_carbon_refresh(spark: SparkSession, feed: DataFrame, lake_root: str, run_at: datetime,
                        fail_on_violation: bool = True) -> dict:
+    """Strict check, quarantine, bronze snapshot and silver publish.
+
+    Each body is parsed once: the first-period columns and the violations of every response are
+    kept on disk and memory while the quarantine and bronze snapshots are written from them."""
     parsed = parsed_responses(feed)
-    rules = strict_rules(F.col("v"))
-    if fail_on_violation:
-        C.fail_on_violations(parsed, rules, ["response_id"], "carbon_intensity")
-    accepted, rejected = C.split(parsed, rules)
-    quarantine = rejected.select("response_id", F.col("_violations")[0]["loc"].alias("reason"))
-    write_snapshot(quarantine, f"{lake_root}/quarantine", "carbon_intensity", stamp_of(run_at))
-    write_snapshot(first_period_rows(accepted), f"{lake_root}/bronze", "carbon_intensity", stamp_of(run_at))
+    marked = C.with_violations(parsed, strict_rules(F.col("v")))
+    rows = first_period_rows(marked, keep=("_violations",)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bad = F.size("_violations") > 0
+        if fail_on_violation:
+            found = rows.where(bad).select("response_id", "_violations").limit(5).collect()
+            if found:
+                raise C.ContractViolation(f"carbon_intensity: contract violated, e.g. {[r.asDict(True) for r in found]}")
+        quarantine = rows.where(bad).select("response_id", F.col("_violations")[0]["loc"].alias("reason"))
+        write_snapshot(quarantine, f"{lake_root}/quarantine", "carbon_intensity", stamp_of(run_at))
+        write_snapshot(rows.where(~bad).drop("_violations"), f"{lake_root}/bronze", "carbon_intensity",
+                       stamp_of(run_at))
+    finally:
+        rows.unpersist()
     bronze = read_latest_snapshot(spark, f"{lake_root}/bronze", "carbon_intensity")
     table = VersionedTable(spark, f"{lake_root}/silver/carbon_intensity")
     return {"table": table, "summary": table.publish(bronze, run_at=run_at)}
