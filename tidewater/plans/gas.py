@@ -412,3 +412,36 @@ SELECT pointKey, direction, gas_day,
        CAST(count(*) OVER (PARTITION BY pointKey, direction, run) AS INTEGER) AS gap_length
 FROM grouped
 """
+
+STRICT_CHECK_SQL = """
+SELECT id, fetched_at, 'value' AS loc, 'not_integer' AS code, value
+FROM gas_flows
+WHERE NOT value_quoted AND value IS NOT NULL AND NOT regexp_full_match(value, '-?[0-9]+')
+UNION ALL
+SELECT id, fetched_at, 'directionKey' AS loc, 'unknown_direction' AS code, directionKey AS value
+FROM gas_flows
+WHERE directionKey NOT IN ('entry', 'exit')
+"""
+
+# the refresh at the last gas day, violating records quarantined; interruptionType is null in
+# every row of the feed and so becomes ''
+WEEKLY_REFRESH_SQL = """
+WITH last_day AS (SELECT max(TRY_CAST(substr(periodFrom, 1, 10) AS DATE)) AS d FROM gas_flows),
+win AS (
+  SELECT * FROM gas_flows
+  WHERE TRY_CAST(substr(periodFrom, 1, 10) AS DATE) BETWEEN (SELECT d FROM last_day) - 7 AND (SELECT d FROM last_day)
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY TRY_CAST(lastUpdateDateTime AS TIMESTAMPTZ) DESC NULLS LAST,
+                               fetched_at DESC, value DESC NULLS LAST) AS pick
+  FROM win
+), accepted AS (
+  SELECT * FROM ranked
+  WHERE pick = 1 AND NOT (NOT value_quoted AND value IS NOT NULL AND NOT regexp_full_match(value, '-?[0-9]+'))
+)
+SELECT id, indicator, periodType, periodFrom, periodTo, operatorKey, operatorLabel, tsoEicCode, pointKey, pointLabel,
+       directionKey, unit, value, flowStatus, lastUpdateDateTime,
+       CASE WHEN (SELECT count(interruptionType) FROM accepted) = 0 THEN '' ELSE interruptionType END
+         AS interruptionType,
+       generalRemarks, isArchived
+FROM accepted
+"""

@@ -121,4 +121,36 @@ def publish_versions_report(spark: SparkSession, frames: list[DataFrame], root:
     for v in range(len(frames)):
         df = table.read(v)
         out.append(Row(version=v, row_count=df.count(), column_count=len(df.columns)))
-    return spark.createDataFrame(out, "version bigint, row_count bigint, column_count int")
\ No newline at end of file
+    return spark.createDataFrame(out, "version bigint, row_count bigint, column_count int")
+
+# ---- independent restatements in SQL (DuckDB dialect), used to check the jobs above -------
+# the profiles default to the gas flow table, so these statements profile it too
+
+PREVIEW_SQL = "SELECT * FROM device_feed ORDER BY doc_id LIMIT 100"
+
+MISSING_VALUES_SQL = """
+WITH present AS (
+  SELECT column_name, count(*) AS non_null
+  FROM (UNPIVOT (SELECT CAST(COLUMNS(*) AS VARCHAR) FROM gas_flows) ON COLUMNS(*) INTO NAME column_name VALUE v)
+  GROUP BY column_name
+)
+SELECT CAST(c.ordinal_position - 1 AS INTEGER) AS position, c.column_name,
+       CAST((SELECT count(*) FROM gas_flows) - coalesce(p.non_null, 0) AS BIGINT) AS missing
+FROM information_schema.columns c LEFT JOIN present p ON p.column_name = c.column_name
+WHERE c.table_name = 'gas_flows' AND (SELECT count(*) FROM gas_flows) - coalesce(p.non_null, 0) > 0
+"""
+
+COLUMN_PROFILE_SQL = """
+WITH present AS (
+  SELECT column_name, count(*) AS non_null
+  FROM (UNPIVOT (SELECT CAST(COLUMNS(*) AS VARCHAR) FROM gas_flows) ON COLUMNS(*) INTO NAME column_name VALUE v)
+  GROUP BY column_name
+)
+SELECT CAST(c.ordinal_position - 1 AS INTEGER) AS position, c.column_name,
+       CASE c.data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'BIGINT' THEN 'bigint'
+                        WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double' WHEN 'BLOB' THEN 'binary'
+                        WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' ELSE lower(c.data_type) END AS data_type,
+       CAST(coalesce(p.non_null, 0) AS BIGINT) AS non_null, CAST((SELECT count(*) FROM gas_flows) AS BIGINT) AS rows
+FROM information_schema.columns c LEFT JOIN present p ON p.column_name = c.column_name
+WHERE c.table_name = 'gas_flows'
+"""
