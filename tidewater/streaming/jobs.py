@@ -101,3 +101,27 @@ def intensity_stream_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.groupBy("region_id", F.date_trunc("hour", "start_period").alias("window_start")).agg(
         F.count(F.lit(1)).alias("periods"), F.avg("intensity_forecast").alias("mean_intensity"))
 
+
+
+# ---- the final state of each stream restated in SQL (DuckDB dialect), used as checks --------
+
+STREAM_DEDUP_SQL = f"""
+SELECT id, value, lastUpdateDateTime, fetched_at FROM ({gas.WINNING_COPY_SQL})
+"""
+
+OPEN_INCIDENTS_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY IncidentReference ORDER BY fetched_at DESC, row_id DESC) AS pick
+  FROM fault_rows
+)
+SELECT IncidentReference, PowerCutType, fetched_at AS last_seen
+FROM ranked
+WHERE pick = 1 AND RestoredDateTime IS NULL AND PowerCutType IS DISTINCT FROM 'Restored'
+"""
+
+HOURLY_WINDOWS_SQL = f"""
+WITH h AS ({carbon.INTENSITY_HISTORY_SQL})
+SELECT region_id, date_trunc('hour', start_period) AS window_start, CAST(count(*) AS BIGINT) AS periods,
+       avg(intensity_forecast) AS mean_intensity
+FROM h GROUP BY region_id, date_trunc('hour', start_period)
+"""
