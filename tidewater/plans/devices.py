@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -107,30 +108,41 @@ def convert_connector(c: Column) -> Column:
     )
 
 
-def convert_devices(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows in the 37-column device layout plus doc_id/download_id/fetched_at,
-    rejected ``doc_id, ChargeDeviceRef, reason``)."""
+def converted_devices(parsed: DataFrame) -> DataFrame:
+    """Every record in the device layout with its rejection ``reason`` (NULL when it converts)
+    and its text reference. All conversions are NULL-safe, so rejected records pass through."""
     v = F.col("v")
-    marked = parsed.withColumn("reason", rejection_reason(v))
-    rejected = marked.where(F.col("reason").isNotNull()).select(
-        "doc_id", F.coalesce(text_default(J.node(v, "ChargeDeviceRef")), F.lit("")).alias("ChargeDeviceRef"), "reason")
     cols = []
     for name, keys in TEXT_FIELDS:
         col = text_default(J.node(v, *keys))
         cols.append((strip_text(col) if name == "ChargeDeviceName" else col).alias(name))
     flags = {f: truthy_flag(J.node(v, f)).alias(f) for f in FLAG_FIELDS}
     tail = {f: text_default(J.node(v, f)).alias(f) for f in TAIL_TEXT}
-    accepted = marked.where(F.col("reason").isNull()).select(
+    return parsed.select(
         "doc_id", "download_id", "fetched_at", *cols,
         flags["AccessRestrictionFlag"], tail["AccessRestrictionDetails"], flags["Accessible24Hours"],
         flags["PaymentRequiredFlag"], tail["PaymentDetails"], flags["ParkingFeesFlag"], tail["ParkingFeesDetails"],
         tail["DeviceNetworks"], tail["Attribution"], tail["PublishStatus"], tail["DeviceValidated"],
         tail["DateCreated"], tail["DateUpdated"], tail["DateDeleted"],
         F.transform(_connectors(v), convert_connector).alias("Connectors"),
+        rejection_reason(v).alias("_reason"),
+        F.coalesce(text_default(J.node(v, "ChargeDeviceRef")), F.lit("")).alias("_ref"),
     )
+
+
+def split_converted(converted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    accepted = converted.where(F.col("_reason").isNull()).drop("_reason", "_ref")
+    rejected = converted.where(F.col("_reason").isNotNull()).select(
+        "doc_id", F.col("_ref").alias("ChargeDeviceRef"), F.col("_reason").alias("reason"))
     return accepted, rejected
 
 
+def convert_devices(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted rows in the 37-column device layout plus doc_id/download_id/fetched_at,
+    rejected ``doc_id, ChargeDeviceRef, reason``)."""
+    return split_converted(converted_devices(parsed))
+
+
 def accepted_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return convert_devices(parsed_devices(read_table(spark, data_dir, "device_feed")))[0]
 
@@ -138,10 +150,15 @@ def accepted_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_device_refresh(spark: SparkSession, feed: DataFrame, lake_root: str, run_at: datetime) -> dict:
     parsed = parsed_devices(feed)
     checked, observation = C.warn(parsed, contract_rules_flat(F.col("v")), "charge_points_uk")
-    accepted, rejected = convert_devices(checked)
-    stamp = stamp_of(run_at)
-    write_snapshot(rejected, f"{lake_root}/quarantine", "charge_points_uk", stamp)
-    write_snapshot(accepted, f"{lake_root}/bronze", "charge_points_uk", stamp)
+    # each record is parsed and converted once; both snapshots are written from the kept rows
+    converted = converted_devices(checked).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        accepted, rejected = split_converted(converted)
+        stamp = stamp_of(run_at)
+        write_snapshot(rejected, f"{lake_root}/quarantine", "charge_points_uk", stamp)
+        write_snapshot(accepted, f"{lake_root}/bronze", "charge_points_uk", stamp)
+    finally:
+        converted.unpersist()
     C.log_warnings(observation, "charge_points_uk")
     table = VersionedTable(spark, f"{lake_root}/silver/charge_points_uk")
     summary = table.publish(read_latest_snapshot(spark, f"{lake_root}/bronze", "charge_points_uk"), run_at=run_at)
