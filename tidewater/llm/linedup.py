@@ -9,35 +9,59 @@ template found in several documents is kept in the first of them and dropped fro
 
 from __future__ import annotations
 
+import re
+
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import documents, row_key, stored
+from tidewater.llm.common import column_texts, documents, row_key, stored
 
 LEADING_TOKENS = 3
 MIN_TOKENS = 5
 SIMILARITY = 0.8
 FIELD = "<*>"
+DIGIT = re.compile("[0-9]")
+LINE = pa.schema([("row_key", pa.int64()), ("doc_id", pa.int64()), ("line_no", pa.int32()), ("leaf", pa.int64()),
+                  ("line", pa.int64()), ("content", pa.string())])
+
+
+def parsed_lines(docs: DataFrame, leading: int, min_tokens: int, with_content: bool = False) -> DataFrame:
+    """``row_key, doc_id, line_no, leaf, line`` of every line with enough tokens; leaf and line are
+    hashes. ``content`` holds the tokens, single-spaced, with those that hold a digit replaced."""
+
+    def parse(batches):
+        for batch in batches:
+            rows = []
+            for key, doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), column_texts(batch)):
+                for line_no, line in enumerate(text.split("\n")):
+                    tokens = line.split()
+                    if len(tokens) < min_tokens:
+                        continue
+                    if DIGIT.search(line):
+                        tokens = [FIELD if DIGIT.search(t) else t for t in tokens]
+                    content = " ".join(tokens)
+                    rows.append((key, doc_id, line_no, hashed(f"{len(tokens)} {' '.join(tokens[:leading])}"),
+                                 hashed(content), content if with_content else None))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), LINE.types)], schema=LINE)
+
+    keyed = docs.select(row_key().alias("row_key"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return keyed.mapInArrow(parse, "row_key long, doc_id long, line_no int, leaf long, line long, content string")
 
 
-def parsed_lines(docs: DataFrame, leading: int, min_tokens: int) -> DataFrame:
-    """``row_key, doc_id, line_no, tokens, leaf, line`` of every line with enough tokens."""
-    lines = docs.select(row_key().alias("row_key"), F.col("doc_id").cast("long").alias("doc_id"),
-                        F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
-    tokens = F.explode(F.array(F.split(F.trim(F.regexp_replace("line", r"\S*[0-9]\S*|\s+", " $0 ")), r"\s+")))
-    marked = lines.select("row_key", "doc_id", "line_no", tokens.alias("raw")).where(F.size("raw") >= min_tokens)
-    masked = F.explode(F.array(F.transform("raw", lambda t: F.when(t.rlike("[0-9]"), FIELD).otherwise(t))))
-    marked = marked.select("row_key", "doc_id", "line_no", masked.alias("tokens"))
-    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, leading))
-    return marked.select("*", leaf.alias("leaf"), F.xxhash64("tokens").alias("line"))
+def hashed(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) - 2**63
 
 
-def line_templates(lines: DataFrame, similarity: float) -> DataFrame:
+def line_templates(lines: DataFrame, contents: DataFrame, similarity: float) -> DataFrame:
     """``line, template`` for the distinct lines that share a leaf with another line."""
     distinct = lines.groupBy("leaf", "line").agg(F.count("line").alias("n"))
     crowded = stored(distinct.groupBy("leaf").agg(F.count("line").alias("n")).where("n > 1").select("leaf"), "leaves")
-    members = stored(lines.join(crowded, "leaf", "left_semi").select("leaf", "line", "tokens")
-                     .dropDuplicates(["line"]), "leaf-lines")
+    members = stored(contents.join(crowded, "leaf", "left_semi").groupBy("leaf", "line")
+                     .agg(F.any_value("content").alias("content")), "leaf-lines")
+    members = members.select("leaf", "line", F.split("content", " ").alias("tokens"))
     tokens = members.select("leaf", "line", F.posexplode("tokens").alias("at", "token"))
     shared = tokens.groupBy("leaf", "at", "token").agg(F.count("line").alias("n")).where("n > 1").drop("n")
     placed = tokens.join(stored(shared, "leaf-tokens"), ["leaf", "at", "token"])
@@ -51,8 +75,9 @@ def line_templates(lines: DataFrame, similarity: float) -> DataFrame:
 def recurring_lines(docs: DataFrame, leading: int = LEADING_TOKENS, min_tokens: int = MIN_TOKENS,
                     similarity: float = SIMILARITY) -> DataFrame:
     """``row_key, dropped`` with the numbers of the lines to drop, for documents that have any."""
-    lines = parsed_lines(docs, leading, min_tokens)
-    templates = stored(line_templates(lines, similarity), "line-templates")
+    lines = stored(parsed_lines(docs, leading, min_tokens).drop("content"), "lines")
+    contents = parsed_lines(docs, leading, min_tokens, with_content=True).select("leaf", "line", "content")
+    templates = stored(line_templates(lines, contents, similarity), "line-templates")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
     seen = lines.groupBy("line").agg(F.min(order).alias("first"), F.max(order).alias("last"))
     seen = stored(seen.join(templates, "line", "left").select(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.common import documents
 
 BITS = 20
-TRAINING_ROWS = 30_000
+TRAINING_ROWS = 20_000
 THRESHOLD = 0.3
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -88,7 +88,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, passes:
         yield pa.RecordBatch.from_arrays([pa.array(kept), pa.array(weights[kept])], names=["feature", "weight"])
 
     encoded = texts.select("text", F.col("toxic").cast("int")).mapInArrow(encode, "toxic int, features array<int>")
-    return encoded.coalesce(1).mapInArrow(learn, "feature long, weight double")
+    return encoded.repartition(1).mapInArrow(learn, "feature long, weight double")
 
 
 def toxicity(spark: SparkSession, weights: DataFrame) -> Column:
