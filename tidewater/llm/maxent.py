@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from tidewater.llm.common import column_texts, documents, stored
 
 LEXICON_WORDS = 200_000
-ANCHORS = 32
-ENDINGS = 16
+ANCHORS = 24
+ENDINGS = 8
 ADDED = 0.1
 HASH_BITS = 14
 SKIPS = (1, 2, 3)
@@ -80,7 +80,7 @@ def histories(ids: list[np.ndarray], start: int) -> tuple[np.ndarray, np.ndarray
     back = [line[at - n] for n in SKIPS]
     keys = [b * 0x9E3779B1 + n * 0x85EBCA77 for n, b in zip(SKIPS, back)]
     keys.append((back[0] * 0xC2B2AE3D + back[1]) * 0x27D4EB2F + 7)
-    rows = np.stack([(k ^ (k >> 17)) & (2**HASH_BITS - 1) for k in keys])
+    rows = np.stack([(k ^ (k >> 17)) & (2**HASH_BITS - 1) for k in keys]).astype(np.uint16)
     return line[at], rows
 
 
@@ -101,7 +101,7 @@ def descend(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, classes:
         if r is None:
             touched, total = np.array([len(weights) - 1]), slope.sum(0, keepdims=True)
         else:
-            order = np.argsort(r)
+            order = np.argsort(r, kind="stable")
             ordered = r[order]
             first = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
             touched, total = ordered[first], np.add.reduceat(slope[order], first, 0)
@@ -148,8 +148,8 @@ def word_classes(docs: DataFrame, words: list[bytes], sample: int = CLASS_DOCUME
     rate = F.create_map(*[F.lit(x) for k, n in usual.items() for x in (k, float(n))])
     best = pairs.groupBy("word").agg(F.max_by("anchor", (F.col("n") - 0.5) / rate[F.col("anchor")]).alias("anchor"))
     classes = np.arange(len(words)) % ANCHORS  # words that follow none of them in the sample
-    for row in best.collect():  # one row for each word of the lexicon at most
-        classes[row.word] = row.anchor
+    found = best.toArrow()  # one row for each word of the lexicon at most
+    classes[found["word"].to_numpy()] = found["anchor"].to_numpy()
     return classes
 
 
@@ -213,11 +213,11 @@ def log_probabilities(docs: DataFrame, training: Column) -> DataFrame:
     known = docs.where(training)
     counts = stored(word_counts(known), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("word")).first()
-    lexicon = counts.orderBy(F.desc("n"), "word").limit(LEXICON_WORDS).collect()
-    words, frequency = [bytes(r.word) for r in lexicon], np.array([r.n for r in lexicon], float)
+    lexicon = counts.orderBy(F.desc("n"), "word").limit(LEXICON_WORDS).toArrow()
+    words, frequency = lexicon["word"].to_pylist(), lexicon["n"].to_numpy().astype(float)
     rare = counts
-    if lexicon:
-        least, last = lexicon[-1].n, F.lit(bytes(lexicon[-1].word))
+    if words:
+        least, last = int(frequency[-1]), F.lit(words[-1])
         rare = counts.where((F.col("n") < least) | (F.col("n") == least) & (F.col("word") > last))
     ending = (F.crc32(F.substring("word", -2, 2)) % ENDINGS).alias("ending")
     endings = {r.ending: (r.n, r.v) for r in rare.groupBy(ending).agg(F.sum("n").alias("n"), F.count("word").alias("v")).collect()}
