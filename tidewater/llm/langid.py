@@ -21,7 +21,6 @@ from tidewater.llm.common import column_texts, documents, stored
 TRAINING_ROWS = 20_000
 TABLE_ROWS = 60_000
 LONGEST_GRAM = 4
-REMEMBERED_WORDS = 200_000
 SMOOTHING = 0.5
 UNKNOWN = "und"
 WORD = re.compile(r"[^\W\d_]+")
@@ -70,37 +69,33 @@ def language_counts(docs: DataFrame, rows: int = TRAINING_ROWS, table_rows: int
     return counts.join(kept.select("size", "term"), ["size", "term"])
 
 
-class Backoff(dict):
-    """Row numbers of words in a table of language scores; unseen words are scored on first use."""
+class Backoff:
+    """Scores texts with the tables of words and character n-grams."""
 
     def __init__(self, langs: list[str], tables: list[tuple[dict[str, int], np.ndarray]]):
-        super().__init__(tables[0][0])
         self.langs, self.tables = langs, tables
-        self.first = len(tables[0][0])
-        self.scores = np.zeros((self.first + REMEMBERED_WORDS, len(langs)))
-        self.scores[:self.first] = tables[0][1]
-
-    def __missing__(self, word: str) -> int:
-        at = self[word] = len(self)
-        self.scores[at] = 0
-        for size in range(LONGEST_GRAM, 0, -1):
-            known, scores = self.tables[size]
-            found = [known[g] for g in grams(word, size) if g in known]
-            if found:
-                self.scores[at] = scores[found].mean(0)
-                break
-        return at
+
+    def unseen(self, words: list[str]) -> np.ndarray:
+        """Summed scores of words that are not in the table: each is the mean of its longest known n-grams."""
+        rows: list[list[int]] = [[] for _ in self.tables]
+        shares: list[list[float]] = [[] for _ in self.tables]
+        for word in words:
+            for size in range(LONGEST_GRAM, 0, -1):
+                known = self.tables[size][0]
+                found = [known[g] for g in grams(word, size) if g in known]
+                if found:
+                    rows[size] += found
+                    shares[size] += [1 / len(found)] * len(found)
+                    break
+        return sum(np.array(s) @ t[1][r] for r, s, t in zip(rows, shares, self.tables) if r)
 
     def predict(self, text: str) -> tuple[str, float]:
-        words, total = WORD.findall(text.lower()), np.zeros(len(self.langs))
+        words = WORD.findall(text.lower())
         if not words or not self.langs:
             return UNKNOWN, 0.0
-        for at in range(0, len(words), 50_000):
-            if len(self) > len(self.scores) - 50_000:  # forget the unseen words so far
-                self.clear()
-                self.update(self.tables[0][0])
-            rows = [self[w] for w in words[at:at + 50_000]]
-            total += self.scores[rows].sum(0)
+        known, scores = self.tables[0]
+        rows = [known[w] for w in words if w in known]
+        total = scores[rows].sum(0) + self.unseen([w for w in words if w not in known])
         best = int(total.argmax())
         return self.langs[best], float(1 / np.exp(total - total[best]).sum())
 

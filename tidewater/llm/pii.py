@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.common import column_texts, documents
 
 KINDS = ("email", "ip", "card", "phone")
-TRAINING_REGIONS = 1500
+TRAINING_REGIONS = 800
 LONGEST_SEGMENT = 14
 REGION_TOKENS = 400
 
@@ -203,7 +203,7 @@ def example(text: str, dice: random.Random):
     return (len(tokens), bounds, rows, named) if all((i, j) in known for i, j, _ in named) else None
 
 
-def train(docs: DataFrame, examples: int = TRAINING_REGIONS, passes: int = 4) -> SemiMarkov:
+def train(docs: DataFrame, examples: int = TRAINING_REGIONS, passes: int = 3) -> SemiMarkov:
     """Learn from at most ``examples`` stretches of text around digits and at-signs, picked by hash."""
 
     def cut(batches):
