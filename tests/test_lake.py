@@ -9,6 +9,7 @@ import pytest
 from tidewater.lake.batches import read_batch, read_day_batches, write_batch_partitions, write_day_batches
 from tidewater.lake.snapshots import complete_stamps, read_latest_snapshot, stamp_of, write_snapshot
 from tidewater.lake.versions import TableExistsError, VersionedTable
+from tidewater.plans import faults
 
 
 @pytest.fixture()
@@ -65,3 +66,33 @@ def test_batches_round_trip(spark, root):
     write_batch_partitions(parts, f"{root}/parts")
     assert sorted(r.id for r in read_batch(spark, f"{root}/parts", 1).select("id").collect()) == list(range(1, 30, 3))
     assert read_batch(spark, f"{root}/parts").count() == 30
+
+
+def test_append_adds_columns_and_refuses_other_types(spark, root):
+    table = VersionedTable(spark, f"{root}/silver/t")
+    table.publish(spark.createDataFrame([(1, "x")], "a int, b string"))
+    table.publish(spark.createDataFrame([(2, True)], "a int, c boolean"), mode="append")
+    assert rows(table.read()) == [(1, "x", None), (2, None, True)]
+    with pytest.raises(ValueError):
+        table.publish(spark.createDataFrame([("3",)], "a string"), mode="append")
+    assert rows(table.read(0)) == [(1, "x")]
+
+
+def test_table_recovers_from_a_stop_in_its_first_history_write(spark, root):
+    os.makedirs(f"{root}/silver/t/_history/_temporary/0")
+    table = VersionedTable(spark, f"{root}/silver/t")
+    assert table.publish(spark.createDataFrame([(1,)], "a int"))["version"] == 0
+    assert rows(table.read()) == [(1,)]
+
+
+def test_complete_snapshots_are_never_overwritten(spark, root):
+    write_snapshot(spark.range(1), root, "d", "20260101_000000")
+    with pytest.raises(FileExistsError):
+        write_snapshot(spark.range(2), root, "d", "20260101_000000")
+
+
+def test_fault_rows_are_published_or_quarantined(spark, root, small_dir):
+    given = spark.read.parquet(f"{small_dir}/fault_rows.parquet")
+    faults.run_live_faults(spark, given, root, datetime(2026, 1, 1), fail_on_violation=False)
+    kept = read_latest_snapshot(spark, f"{root}/bronze", "live_faults").count()
+    assert kept + read_latest_snapshot(spark, f"{root}/quarantine", "live_faults").count() == given.count()

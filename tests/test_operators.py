@@ -12,7 +12,7 @@ from tidewater.functions.text import (format_epoch_ms, parse_iso_z_date, strip_t
                                       truthy_flag)
 from tidewater.operators import contracts as C
 from tidewater.operators.dedup import latest_per_key
-from tidewater.operators.graph import connected_components
+from tidewater.operators.graph import connected_components, link_components
 from tidewater.operators.reshape import fill_all_null_columns, flatten_recursive, reorder_columns, stringify
 
 
@@ -197,3 +197,14 @@ def test_gas_backfill_ends_as_last_weekly_refresh(spark, data_root, sf):
     weekly = gas.gas_flows_weekly(spark, directory, fail_on_violation=False).select(*final.columns)
     assert sorted(map(tuple, final.collect()), key=str) == sorted(map(tuple, weekly.collect()), key=str)
     assert final.count() > 0
+
+
+def test_long_chain_is_one_component(spark):
+    links = spark.range(1000).selectExpr("id as a", "id + 1 as b")
+    found = link_components(spark, links).collect()
+    assert len(found) == 1001 and {r.component for r in found} == {0}
+
+
+def test_long_lists_flatten_completely(spark):
+    df = spark.range(1).select(F.sequence(F.lit(1), F.lit(1500)).alias("n"))
+    assert len(flatten_recursive(df).columns) == 1500

@@ -33,6 +33,8 @@ def write_snapshot(df: DataFrame, root: str, dataset: str, stamp: str, fmt: str
     ``fmt="json"`` keeps nulls (``ignoreNullFields=false``) so a reload sees every field.
     """
     path = snapshot_path(root, dataset, stamp)
+    if path_exists(df.sparkSession, f"{path}/{SUCCESS}"):
+        raise FileExistsError(f"{path} is complete; snapshots are never modified")
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "json":
         writer = writer.option("ignoreNullFields", "false")

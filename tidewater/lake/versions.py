@@ -62,7 +62,8 @@ class VersionedTable:
         """One row per committed version, newest first (timestamp, version, operation, userMetadata, ...)."""
         if not self.exists():
             return self.spark.createDataFrame([], HISTORY_SCHEMA)
-        rows = self.spark.read.option("basePath", self.history_path).parquet(self.history_path)
+        # the declared schema also reads a folder that an interrupted first publish left without files
+        rows = self.spark.read.schema(HISTORY_SCHEMA).option("basePath", self.history_path).parquet(self.history_path)
         return rows.select(*HISTORY_SCHEMA.fieldNames()).orderBy(F.col("version").desc())
 
     def _entries(self) -> list[Row]:
@@ -108,8 +109,7 @@ class VersionedTable:
         version = 0 if latest is None else latest + 1
         if mode == "append" and latest is not None:
             base = {r.version: r for r in entries}[latest].base_version
-            previous = self.read(latest)
-            df = df.select(*[F.col(f"`{c}`") for c in previous.columns])
+            df = aligned(df, self.read(latest).schema, self.path)
         else:
             base = version
         observation = Observation(f"publish_{version}")
@@ -163,6 +163,18 @@ class VersionedTable:
             .partitionBy("v").parquet(self.history_path)
 
 
+def aligned(df: DataFrame, schema: T.StructType, path: str) -> DataFrame:
+    """``df`` ready to append to rows of ``schema``: columns it lacks are null, new ones come last.
+    A column of another type is refused, since the table could then not be read as a whole."""
+    kinds = {f.name: f.dataType for f in schema}
+    changed = [f"{f.name} is {f.dataType.simpleString()}, not {kinds[f.name].simpleString()}" for f in df.schema
+               if f.name in kinds and f.dataType.simpleString() != kinds[f.name].simpleString()]
+    if changed:
+        raise ValueError(f"cannot append to {path}: {'; '.join(changed)}")
+    old = [F.col(f"`{f.name}`") if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
+    return df.select(*old, *[F.col(f"`{c}`") for c in df.columns if c not in kinds])
+
+
 def written_bytes(spark: SparkSession, path: str) -> int:
     fs, jpath = hadoop_fs(spark, path)
     return int(fs.getContentSummary(jpath).getLength()) if fs.exists(jpath) else 0

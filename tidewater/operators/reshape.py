@@ -67,7 +67,7 @@ def reorder_columns(df: DataFrame, preferred: Sequence[str]) -> DataFrame:
     return df.select(*[q(c) for c in first], *[q(c) for c in df.columns if c not in first])
 
 
-def flatten_recursive(df: DataFrame, sep: str = "_", max_width: int = 1000) -> DataFrame:
+def flatten_recursive(df: DataFrame, sep: str = "_") -> DataFrame:
     """Flatten structs and lists of structs/scalars to ``a_b_0_c`` columns.
 
     Struct fields are lifted with their path; a list becomes one column per position up to
@@ -84,7 +84,7 @@ def flatten_recursive(df: DataFrame, sep: str = "_", max_width: int = 1000) -> D
         widths = {}
         if arrays:
             row = df.agg(*[F.coalesce(F.max(F.size(q(a))), F.lit(0)).alias(a) for a in arrays]).first()
-            widths = {a: min(int(row[a] or 0), max_width) for a in arrays}
+            widths = {a: int(row[a] or 0) for a in arrays}
         cols: dict[str, Column] = {}
         for f in fields:
             c = q(f.name)

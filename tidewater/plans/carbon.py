@@ -106,9 +106,14 @@ def run_carbon_refresh(spark: SparkSession, feed: DataFrame, lake_root: str, run
     return {"table": table, "summary": table.publish(bronze, run_at=run_at)}
 
 
-def carbon_intensity(spark: SparkSession, data_dir: str, fail_on_violation: bool = False) -> DataFrame:
+def carbon_intensity(spark: SparkSession, data_dir: str, fail_on_violation: bool = True) -> DataFrame:
     feed = read_table(spark, data_dir, "intensity_feed")
-    return run_carbon_refresh(spark, feed, scratch_dir(spark, "carbon"), datetime.now(), fail_on_violation)["table"].read()
+    return run_carbon_refresh(spark, feed, scratch_dir(spark, "carbon"), datetime.now(timezone.utc), fail_on_violation)["table"].read()
+
+
+def carbon_intensity_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refresh with region responses that break the contract quarantined, not fatal."""
+    return carbon_intensity(spark, data_dir, fail_on_violation=False)
 
 
 # ---- half-hour history ----------------------------------------------------------------------

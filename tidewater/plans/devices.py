@@ -4,7 +4,7 @@ connector and co-location reports."""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -167,7 +167,7 @@ def run_device_refresh(spark: SparkSession, feed: DataFrame, lake_root: str, run
 
 def charge_points_uk(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_table(spark, data_dir, "device_feed")
-    return run_device_refresh(spark, feed, scratch_dir(spark, "devices"), datetime.now())["table"].read()
+    return run_device_refresh(spark, feed, scratch_dir(spark, "devices"), datetime.now(timezone.utc))["table"].read()
 
 
 def device_rejections(spark: SparkSession, data_dir: str) -> DataFrame:

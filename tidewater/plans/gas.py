@@ -8,7 +8,7 @@ map task before the shuffle even for a point that carries a large share of the r
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -229,12 +229,14 @@ def run_gas_refresh(spark: SparkSession, flows: DataFrame, lake_root: str, as_of
     A day already published is skipped, so re-running a day or restarting after a failure
     leaves the same table."""
     table = VersionedTable(spark, f"{lake_root}/silver/gas_flows")
-    done = {r.userMetadata: r.version for r in table.history().select("userMetadata", "version").collect()}
+    done = {r.userMetadata: r.asDict() for r in table.history().select(
+        "userMetadata", "version", "row_count", "column_count").collect()}
     tag = f"as_of={as_of.isoformat()}"
     if tag in done:
-        return {"table": table, "summary": None, "version": done[tag]}
+        return {"table": table, "summary": done[tag], "version": done[tag]["version"]}
     window = weekly_window(flows, as_of)
-    accepted, _ = weekly_result(flows, as_of, fail_on_violation)
+    accepted, quarantined = weekly_result(flows, as_of, fail_on_violation)
+    write_snapshot(quarantined, f"{lake_root}/quarantine", "gas_flows", stamp_of(run_at))
     write_snapshot(window, f"{lake_root}/bronze", "gas_flows", stamp_of(run_at))
     summary = table.publish(accepted, mode="overwrite", user_metadata=tag, run_at=run_at)
     return {"table": table, "summary": summary, "version": summary["version"]}
@@ -248,7 +250,7 @@ def gas_flows_weekly(spark: SparkSession, data_dir: str, as_of: date | None = No
                      fail_on_violation: bool = True) -> DataFrame:
     flows = read_table(spark, data_dir, "gas_flows")
     as_of = as_of or last_gas_day(flows)
-    result = run_gas_refresh(spark, flows, scratch_dir(spark, "gas"), as_of, datetime.now(), fail_on_violation)
+    result = run_gas_refresh(spark, flows, scratch_dir(spark, "gas"), as_of, datetime.now(timezone.utc), fail_on_violation)
     return result["table"].read()
 
 

@@ -46,10 +46,12 @@ def table_preview(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame
 
 
 def storage_typed_copy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registry records with their JSON parsed to typed columns, copied into storage types."""
+    """Every registry record, with the typed columns of those that convert, copied into storage types."""
     from tidewater.plans.devices import accepted_devices
 
-    return storage_types(accepted_devices(spark, data_dir))
+    feed, typed = read_table(spark, data_dir, "device_feed"), accepted_devices(spark, data_dir)
+    added = [c for c in typed.columns if c not in feed.columns]
+    return storage_types(feed.join(typed.select("doc_id", *added), "doc_id", "left"))
 
 
 # ---- snapshots -----------------------------------------------------------------------------
