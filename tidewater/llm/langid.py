@@ -104,6 +104,8 @@ def language_model(counts: DataFrame) -> tuple[list[str], list[tuple[dict[str, i
     """Log frequencies of the counted terms by language; bounded by the rows of ``counts``."""
     seen = counts.toPandas()
     langs = sorted(seen["lang"].unique())
+    if not langs:
+        return [], []
     tables = []
     for size in range(LONGEST_GRAM + 1):
         some = seen[seen["size"] == size].pivot_table(index="term", columns="lang", values="n", fill_value=0)

@@ -95,7 +95,8 @@ def without_lines(text: Column, dropped: Column) -> Column:
 
 
 def drop_recurring_lines(docs: DataFrame, **settings) -> DataFrame:
-    """``docs`` with ``text`` freed of recurring lines and their count in ``n_dropped``.
+    """``docs`` with ``text`` freed of recurring lines and their count in ``n_dropped``, which replaces
+    a column of that name.
 
     Lines of fewer than ``min_tokens`` tokens always stay, and so does the first document's copy
     of each template, repeats inside it included. A null or empty text stays as it is. Rows that
@@ -104,7 +105,8 @@ def drop_recurring_lines(docs: DataFrame, **settings) -> DataFrame:
     dropped = stored(recurring_lines(docs, **settings), "dropped-lines")
     packed = docs.select(row_key().alias("row_key"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
     text = without_lines(F.col("row.text"), F.col("dropped"))
-    rest = [text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns]
+    rest = [text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns
+            if c != "n_dropped"]
     n_dropped = F.when(F.col("dropped").isNull(), 0).otherwise(F.size("dropped")).cast("long")
     return packed.join(dropped, "row_key", "left").select(*rest, n_dropped.alias("n_dropped"))
 
