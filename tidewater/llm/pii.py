@@ -31,7 +31,7 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 AT_SIGN = r"@|[\[(]at[\])]"
-REGION = re.compile(rf"(?:\S*(?:[0-9]|{AT_SIGN})\S*[ ]?)+")
+REGION = re.compile(rf"(?<!\S)(?:\S*(?:[0-9]|{AT_SIGN})\S*[ ]?)+")
 TOKEN = re.compile(rf"{AT_SIGN}|[A-Za-z]+|[0-9]+|\s+|.", re.S)
 
 
@@ -226,8 +226,11 @@ def train(docs: DataFrame, examples: int = TRAINING_REGIONS, passes: int = 4) ->
 def personal_spans(text: str, model: SemiMarkov) -> tuple[list[tuple[int, str, int]], list[tuple[int, str, int]]]:
     """Pattern spans, and these together with the model's spans that overlap none of them."""
     base = pattern_spans(text)
-    added, taken = [], sorted((a, b) for a, _, b in base)
+    added, taken, ahead = [], [], sorted(((a, b) for a, _, b in base), reverse=True)
     for tokens in regions(text):
+        taken = [(a, b) for a, b in taken if b > tokens[0][0]]
+        while ahead and ahead[-1][0] < tokens[-1][1]:
+            taken.append(ahead.pop())
         if all(any(a <= s and e <= b for a, b in taken) or not re.search(rf"[0-9]{{4}}|{AT_SIGN}|[0-9]\D[0-9]", text[s:e])
                for s, e in words_of(text, tokens)):
             continue
