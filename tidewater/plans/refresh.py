@@ -18,17 +18,22 @@ SILVER = ["catalogue_resources", "carbon_intensity", "charge_points_uk", "trade_
 BRONZE = ["catalogue_roadmap", "smart_meters", "renewable_planning", "heat_networks", "built_up_areas"]
 
 
+def _feed_job(spark, data_dir, root, run_at):
+    """Turns a feed's function into a job that lands it below ``root`` at ``run_at``."""
+    def via_feed(fn):
+        def run():
+            df = fn(spark, data_dir, lake_root=f"{root}/feeds", run_at=run_at)
+            return df.count(), len(df.columns)
+        return run
+    return via_feed
+
+
 def _silver_jobs(spark, data_dir, root, run_at, as_of):
     def published(result):
         s = result["summary"]
         return s["row_count"], s["column_count"]
 
-    def via_table(fn):
-        def run():
-            df = fn(spark, data_dir)
-            return df.count(), len(df.columns)
-        return run
-
+    via_feed = _feed_job(spark, data_dir, root, run_at)
     return {
         "catalogue_resources": lambda: published(catalogue.run_catalogue_refresh(spark, data_dir, f"{root}/catalogue", run_at)),
         "carbon_intensity": lambda: published(carbon.run_carbon_refresh(
@@ -37,23 +42,19 @@ def _silver_jobs(spark, data_dir, root, run_at, as_of):
             spark, read_table(spark, data_dir, "device_feed"), f"{root}/devices", run_at)),
         "trade_barriers": lambda: published(barriers.run_barrier_refresh(
             spark, read_table(spark, data_dir, "barrier_feed"), f"{root}/barriers", run_at, False)),
-        "flood_forecast": via_table(feeds.flood_forecast),
+        "flood_forecast": via_feed(feeds.flood_forecast),
         "gas_flows_weekly": lambda: published(gas.run_gas_refresh(
             spark, read_table(spark, data_dir, "gas_flows"), f"{root}/gas", as_of, run_at, False)),
-        "flood_areas": via_table(feeds.flood_areas),
-        "green_belt": via_table(feeds.green_belt),
-        "charge_points_london": via_table(feeds.charge_points_london),
+        "flood_areas": via_feed(feeds.flood_areas),
+        "green_belt": via_feed(feeds.green_belt),
+        "charge_points_london": via_feed(feeds.charge_points_london),
         "live_faults": lambda: published(faults.run_live_faults(
             spark, read_table(spark, data_dir, "fault_rows"), f"{root}/faults", run_at, False)),
     }
 
 
 def _bronze_jobs(spark, data_dir, root, run_at):
-    def via_table(fn):
-        def run():
-            df = fn(spark, data_dir)
-            return df.count(), len(df.columns)
-        return run
+    via_feed = _feed_job(spark, data_dir, root, run_at)
 
     def areas_job():
         areas.run_area_ingest(spark, read_table(spark, data_dir, "area_features"), f"{root}/areas",
@@ -64,10 +65,10 @@ def _bronze_jobs(spark, data_dir, root, run_at):
         return df.count(), len(df.columns) - 1
 
     return {
-        "catalogue_roadmap": via_table(feeds.catalogue_roadmap),
-        "smart_meters": via_table(feeds.smart_meters),
-        "renewable_planning": via_table(feeds.renewable_planning),
-        "heat_networks": via_table(feeds.heat_networks),
+        "catalogue_roadmap": via_feed(feeds.catalogue_roadmap),
+        "smart_meters": via_feed(feeds.smart_meters),
+        "renewable_planning": via_feed(feeds.renewable_planning),
+        "heat_networks": via_feed(feeds.heat_networks),
         "built_up_areas": areas_job,
     }
 

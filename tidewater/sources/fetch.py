@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.session import scratch_dir
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RESPONSE_SCHEMA = T.StructType([
@@ -59,12 +61,8 @@ def fetch_requests(requests: DataFrame, partitions: int | None = None, timeout:
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            results = [_get(u, timeout, retries) for u in pdf["url"]]
-            yield pd.DataFrame({
-                "request_id": pdf["request_id"].astype("int64"), "url": pdf["url"],
-                "final_url": [r[0] for r in results], "status": [r[1] for r in results],
-                "body": [r[2] for r in results], "error": [r[3] for r in results],
-            })
+            for request_id, url in zip(pdf["request_id"], pdf["url"]):  # one body in memory at a time
+                yield pd.DataFrame([(request_id, url, *_get(url, timeout, retries))], columns=RESPONSE_SCHEMA.names)
 
     reqs = requests.select(F.col("request_id").cast("long"), "url")
     if partitions:
@@ -73,7 +71,13 @@ def fetch_requests(requests: DataFrame, partitions: int | None = None, timeout:
 
 
 def require_success(responses: DataFrame, what: str) -> DataFrame:
-    """Fail the load when any request did not return 200."""
+    """Land the responses, fail the load when any request did not return 200, and return what landed.
+
+    Every request is sent once, and the rows returned are those that were checked.
+    """
+    path = scratch_dir(responses.sparkSession, "responses")
+    responses.write.parquet(path)
+    responses = responses.sparkSession.read.schema(responses.schema).parquet(path)
     bad = responses.where(F.col("status").isNull() | (F.col("status") != 200)).limit(5).collect()
     if bad:
         raise FetchFailed(f"{what}: {len(bad)}+ failed requests, e.g. {[(r.url, r.status, r.error) for r in bad]}")

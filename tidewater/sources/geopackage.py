@@ -16,6 +16,7 @@ import struct
 import sys
 import zipfile
 from collections.abc import Iterator
+from itertools import batched
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -86,6 +87,9 @@ def read_features(content: bytes):
         db.close()
 
 
+FEATURES_AT_ONCE = 1_000
+
+
 def read_geopackage_archives(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """``archive, member, layer, fid, srs_id, properties, geometry`` for every feature of every
     archive; the decoded rows are repartitioned so later stages spread over the cluster."""
@@ -93,11 +97,9 @@ def read_geopackage_archives(spark: SparkSession, paths: str | list[str]) -> Dat
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
             for path, content in zip(pdf["path"], pdf["content"]):
-                for member, layer, fid, srs, props, wkb in read_features(bytes(content)):
-                    out.append((path, member, layer, fid, srs, props, wkb))
-            yield pd.DataFrame(out, columns=FEATURE_SCHEMA.fieldNames())
+                for some in batched(read_features(bytes(content)), FEATURES_AT_ONCE):
+                    yield pd.DataFrame([(path, *feature) for feature in some], columns=FEATURE_SCHEMA.fieldNames())
 
     decoded = files.select("path", "content").mapInPandas(decode, FEATURE_SCHEMA)
     return decoded.repartition(spark.sparkContext.defaultParallelism)
