@@ -14,7 +14,7 @@ def _rings(wkt):
 
 
 def _current_points(spark, directory):
-    rows = devices.current_devices(spark, directory).select("ChargeDeviceRef", "PostCode", "Latitude", "Longitude").collect()
+    rows = devices.current_devices(spark, directory, "PostCode", "Latitude", "Longitude").collect()
     out = []
     for r in rows:
         try:

@@ -4,6 +4,7 @@ connector and co-location reports."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
@@ -230,9 +231,15 @@ def device_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- current state ----------------------------------------------------------------------------
 
-def latest_state(accepted: DataFrame) -> DataFrame:
-    keyed = accepted.where(F.col("ChargeDeviceRef") != "")
-    return latest_per_key(keyed, ["ChargeDeviceRef"], ["download_id", "DateUpdated", "doc_id"],
+STATE_ORDER = ["download_id", "DateUpdated", "doc_id"]
+
+
+def latest_state(accepted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The latest row of each device with ``columns``, ``versions`` and ``deleted``. Only these and
+    the columns that order the versions are shuffled."""
+    needed = list(dict.fromkeys(["ChargeDeviceRef", *STATE_ORDER, "DateDeleted", *columns]))
+    keyed = accepted.where(F.col("ChargeDeviceRef") != "").select(*needed)
+    return latest_per_key(keyed, ["ChargeDeviceRef"], STATE_ORDER,
                           [F.count(F.lit(1)).alias("versions")]).withColumn(
         "deleted", ~F.lower("DateDeleted").isin("", "n/a"))
 
@@ -242,15 +249,18 @@ STATE_COLUMNS = ["ChargeDeviceRef", "doc_id", "download_id", "ChargeDeviceName",
 
 
 def device_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_state(accepted_devices(spark, data_dir)).select(*STATE_COLUMNS)
+    held = [c for c in STATE_COLUMNS if c not in ("deleted", "versions")]
+    return latest_state(accepted_devices(spark, data_dir), held).select(*STATE_COLUMNS)
 
 
-def current_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_state(accepted_devices(spark, data_dir)).where(~F.col("deleted"))
+def current_devices(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """``ChargeDeviceRef`` and ``columns`` of the devices whose latest row is not a deletion."""
+    latest = latest_state(accepted_devices(spark, data_dir), columns).where(~F.col("deleted"))
+    return latest.select("ChargeDeviceRef", *columns)
 
 
 def devices_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    cur = current_devices(spark, data_dir)
+    cur = current_devices(spark, data_dir, "PostCode", "Connectors")
     area = F.regexp_extract(F.upper(F.trim("PostCode")), r"^[A-Z]+", 0)
     kw = F.col("Connectors.RatedOutputkW")
     return cur.select(
@@ -263,7 +273,7 @@ def devices_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def connector_power_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    cur = current_devices(spark, data_dir)
+    cur = current_devices(spark, data_dir, "Connectors")
     conns = cur.select("ChargeDeviceRef", F.explode("Connectors").alias("c")).select(
         "ChargeDeviceRef", F.col("c.ConnectorType").alias("ConnectorType"), F.col("c.RatedOutputkW").alias("kw"))
     return conns.groupBy("ConnectorType").agg(
@@ -277,7 +287,7 @@ def network_name(c: Column) -> Column:
 
 
 def network_device_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    cur = current_devices(spark, data_dir)
+    cur = current_devices(spark, data_dir, "DeviceNetworks")
     counts = cur.groupBy(network_name(F.col("DeviceNetworks")).alias("network")) \
         .agg(F.count(F.lit(1)).alias("devices"))
     # the grand total as a scalar subquery: one number, and the planner reuses the per-network
@@ -342,9 +352,10 @@ def device_colocation_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     Devices are placed on a grid whose cells are one tolerance wide, so every link joins a
     device to one in the same or an adjacent cell. A cell is one clique (its members are all
     within tolerance), so it enters the component search as one group instead of its pairs;
-    only links across adjacent cells are tested pairwise, through an equi-join on cell keys.
+    only links across adjacent cells are tested, between their distinct coordinates and through
+    an equi-join on cell keys. Two linked cells give one row, however many devices they hold.
     """
-    cur = current_devices(spark, data_dir)
+    cur = current_devices(spark, data_dir, "PostCode", "Latitude", "Longitude")
     pts = cur.select(
         "ChargeDeviceRef", F.upper(F.regexp_replace("PostCode", r"\s", "")).alias("pc"),
         F.col("Latitude").try_cast("double").alias("lat"), F.col("Longitude").try_cast("double").alias("lon"),
@@ -354,12 +365,14 @@ def device_colocation_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     own = pts.select(F.col("ChargeDeviceRef").alias("node"), cell.alias("group"))
     # neighbours: the four "forward" adjacent cells, so each unordered cell pair is tested once
     offsets = F.array(*[F.struct(F.lit(a).alias("di"), F.lit(b).alias("dj")) for a, b in ((0, 1), (1, -1), (1, 0), (1, 1))])
-    probe = pts.select("*", F.explode(offsets).alias("o")).select(
-        F.col("ChargeDeviceRef").alias("a"), "pc", F.col("lat").alias("alat"), F.col("lon").alias("alon"),
+    spots = pts.groupBy("pc", "ci", "cj", "lat", "lon").agg(F.min("ChargeDeviceRef").alias("ref"))
+    probe = spots.select("*", F.explode(offsets).alias("o")).select(
+        "pc", F.col("lat").alias("alat"), F.col("lon").alias("alon"),
         (F.col("ci") + F.col("o.di")).alias("ci"), (F.col("cj") + F.col("o.dj")).alias("cj"), cell.alias("acell"))
-    linked = probe.join(pts, ["pc", "ci", "cj"]).where(
+    linked = probe.join(spots, ["pc", "ci", "cj"]).where(
         (F.abs(F.col("lat") - F.col("alat")) <= LAT_STEP) & (F.abs(F.col("lon") - F.col("alon")) <= LON_STEP))
-    cross = linked.select(F.col("ChargeDeviceRef").alias("node"), F.col("acell").alias("group"))
+    cross = linked.groupBy("acell", "pc", "ci", "cj").agg(F.min("ref").alias("node")).select(
+        "node", F.col("acell").alias("group"))
     labels = connected_components(spark, own.unionByName(cross))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "component").select(
