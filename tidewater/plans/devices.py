@@ -61,6 +61,16 @@ DEVICE_KEYS = [
     "PhysicalRestrictionFlag", "SubscriptionRequiredFlag", "DeviceAccess", "DeviceController", "DeviceOwner",
     "ChargeDeviceLocation", "Connector",
 ]
+LOCATION_TEXT = ["LocationLongDescription", "LocationShortDescription"]
+ADDRESS_KEYS = ["BuildingName", "BuildingNumber", "Country", "County", "DependantLocality", "DoubleDependantLocality",
+                "PostCode", "PostTown", "Street", "SubBuildingName", "Thoroughfare", "UPRN"]
+ORGANISATION_KEYS = ["OrganisationName", "SchemeCode", "TelephoneNo", "Website"]
+CONNECTOR_KEYS = ["ChargeMethod", "ChargeMode", "ChargePointStatus", "ConnectorId", "ConnectorType", "Information",
+                  "RatedOutputCurrent", "RatedOutputVoltage", "RatedOutputkW", "TetheredCable", "Validated"]
+NESTED_KEYS = ["DeviceAccess", "DeviceController", "DeviceOwner", "ChargeDeviceLocation", "Connector"]
+BOOLEAN_KEYS = ["AccessRestrictionFlag", "Accessible24Hours", "OnStreetFlag", "ParkingFeesFlag", "PaymentRequiredFlag",
+                "PhysicalRestrictionFlag", "SubscriptionRequiredFlag"]
+DEVICE_TEXT = [k for k in DEVICE_KEYS if k not in NESTED_KEYS + BOOLEAN_KEYS]
 REASONS = ["address_null", "connector_null", "rated_output_kw", "tethered_cable", "validated", "unparsable"]
 
 
@@ -186,46 +196,76 @@ def contract_rules_flat(v: Column) -> list[C.Rule]:
         n = J.node(v, key)
         rules.append(C.Rule(key, "missing", n.isNull()))
         rules.append(C.Rule(key, "null_not_allowed", F.coalesce(F.is_variant_null(n), F.lit(False))))
+        shaped = J.is_array(n) if key == "Connector" else J.is_object(n)
+        rules.append(C.Rule(key, "list_type" if key == "Connector" else "model_type", ~F.is_variant_null(n) & ~shaped))
     for key in ("Latitude", "Longitude"):
         n = J.node(v, "ChargeDeviceLocation", key)
         rules.append(C.Rule(f"ChargeDeviceLocation.{key}", "float_type",
                             J.node(v, "ChargeDeviceLocation").isNotNull() & ~J.is_json_number(n), F.try_variant_get(n, "$", "string")))
-    for key in ("AccessRestrictionFlag", "Accessible24Hours", "OnStreetFlag", "ParkingFeesFlag",
-                "PaymentRequiredFlag", "PhysicalRestrictionFlag", "SubscriptionRequiredFlag"):
+    for key in BOOLEAN_KEYS:
         n = J.node(v, key)
         rules.append(C.Rule(key, "bool_type", n.isNotNull() & ~F.is_variant_null(n) & ~J.is_json_boolean(n),
                             F.try_variant_get(n, "$", "string")))
     return rules
 
 
-CONNECTOR_TEXT_FIELDS = ("RatedOutputkW", "TetheredCable", "Validated", "ConnectorId", "ConnectorType")
+VIOLATIONS = "array<struct<loc:string,code:string,value:string>>"
 
 
-def _connector_rules(c: Column) -> list[C.Rule]:
-    rules = []
-    for key in CONNECTOR_TEXT_FIELDS:
-        n = J.node(c, key)
-        rules.append(C.Rule(key, "string_type", n.isNotNull() & ~F.is_variant_null(n) & ~J.is_json_string(n),
-                            F.try_variant_get(n, "$", "string")))
-    return rules
+def _violation(loc: Column, code: Column, n: Column) -> Column:
+    return F.struct(loc.alias("loc"), code.alias("code"), F.try_variant_get(n, "$", "string").alias("value"))
+
+
+def _not_text(v: Column, keys: list[str], place: Column) -> Column:
+    """Violations of the optional text fields ``keys`` of the object ``v``, found at ``place``."""
+    fields = F.map_entries(F.try_variant_get(v, "$", "map<string,variant>"))
+    wrong = F.filter(fields, lambda e: e["key"].isin(keys) & ~F.is_variant_null(e["value"]) & ~J.is_json_string(e["value"]))
+    found = F.transform(wrong, lambda e: _violation(F.concat(place, e["key"]), F.lit("string_type"), e["value"]))
+    return F.coalesce(found, F.array().cast(VIOLATIONS))
+
+
+def _each(items: Column, check) -> Column:
+    """Violations of all elements of a list; ``check`` gets the element and its position as text."""
+    found = F.flatten(F.transform(items, lambda e, i: check(e, i.cast("string"))))
+    return F.coalesce(found, F.array().cast(VIOLATIONS))
+
+
+def _opening_violations(v: Column, kind: str, day: str) -> Column:
+    """Openings name a day and the hours from and to, all of them text."""
+
+    def check(opening, i):
+        found = []
+        for keys in ((day,), ("Hours", "From"), ("Hours", "To")):
+            n = J.node(opening, *keys)
+            place = F.concat(F.lit(f"DeviceAccess.{kind}."), i, F.lit("." + ".".join(keys)))
+            code = F.when(n.isNull(), "missing").otherwise("string_type")
+            found.append(F.when(~J.is_json_string(n), _violation(place, code, n)))
+        return F.filter(F.array(*found), lambda e: e.isNotNull())
+
+    return _each(J.get(v, "DeviceAccess", kind, type="array<variant>"), check)
 
 
 def device_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every violation of the nested device contract per record, with list positions in the path.
 
-    One pass over the registry: each record's JSON is parsed once, its top-level and per-connector
-    violations are gathered into one array, and that array is exploded."""
+    One pass over the registry: each record's JSON is parsed once, the violations of the device, its
+    location, organisations, opening times and connectors are gathered into one array, and that
+    array is exploded."""
     parsed = parsed_devices(read_table(spark, data_dir, "device_feed"))
     v = F.col("v")
     invalid = F.array(F.struct(F.lit("$").alias("loc"), F.lit("json_invalid").alias("code"),
                                F.lit(None).cast("string").alias("value")))
-    top = F.when(J.is_object(v), C.violation_array(contract_rules_flat(v))).otherwise(invalid)
-    conns = J.get(v, "Connector", type="array<variant>")
-    per_connector = F.flatten(F.transform(conns, lambda c, i: F.transform(
-        C.violation_array(_connector_rules(c)),
-        lambda e: F.struct(F.concat(F.lit("Connector."), i.cast("string"), F.lit("."), e["loc"]).alias("loc"),
-                           e["code"].alias("code"), e["value"].alias("value")))))
-    found = F.concat(top, F.coalesce(per_connector, F.array().cast("array<struct<loc:string,code:string,value:string>>")))
+    location = J.node(v, "ChargeDeviceLocation")
+    found = F.concat(
+        C.violation_array(contract_rules_flat(v)),
+        _not_text(v, DEVICE_TEXT, F.lit("")),
+        _not_text(location, LOCATION_TEXT, F.lit("ChargeDeviceLocation.")),
+        _not_text(J.node(location, "Address"), ADDRESS_KEYS, F.lit("ChargeDeviceLocation.Address.")),
+        *[_not_text(J.node(v, k), ORGANISATION_KEYS, F.lit(f"{k}.")) for k in ("DeviceController", "DeviceOwner")],
+        _opening_violations(v, "RegularOpenings", "Days"), _opening_violations(v, "AnnualOpenings", "Date"),
+        _each(J.get(v, "Connector", type="array<variant>"),
+              lambda c, i: _not_text(c, CONNECTOR_KEYS, F.concat(F.lit("Connector."), i, F.lit(".")))))
+    found = F.when(J.is_object(v), found).otherwise(invalid)
     return parsed.select("doc_id", F.explode(found).alias("e")).select("doc_id", "e.loc", "e.code", "e.value")
 
 
