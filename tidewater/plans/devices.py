@@ -10,6 +10,7 @@ from datetime import datetime, timezone
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.functions import json as J
 from tidewater.functions.text import int_text_or_number, number_text_or_number, strip_text, text_default, truthy_flag
@@ -50,6 +51,19 @@ OUTPUT_COLUMNS = [
 ]
 CONNECTOR_TEXT = ["ConnectorId", "ConnectorType", "ChargeMethod", "ChargeMode", "ChargePointStatus"]
 CONNECTOR_TEXT_TAIL = ["RatedOutputVoltage", "RatedOutputCurrent"]
+
+
+def _columns(names: Sequence[str], **types: T.DataType) -> list[T.StructField]:
+    return [T.StructField(c, types.get(c, T.StringType())) for c in names]
+
+
+CONNECTOR_TYPE = T.StructType(_columns(
+    [*CONNECTOR_TEXT, "RatedOutputkW", *CONNECTOR_TEXT_TAIL, "TetheredCable", "Validated"],
+    RatedOutputkW=T.DoubleType(), TetheredCable=T.BooleanType(), Validated=T.BooleanType()))
+# the published table: where a row comes from, then the output columns
+DEVICE_SCHEMA = T.StructType(_columns(
+    ["doc_id", "download_id", "fetched_at", *OUTPUT_COLUMNS], doc_id=T.LongType(), download_id=T.LongType(),
+    fetched_at=T.TimestampType(), Connectors=T.ArrayType(CONNECTOR_TYPE), **{c: T.BooleanType() for c in FLAG_FIELDS}))
 # top-level keys of the device contract (closed at this level)
 DEVICE_KEYS = [
     "ChargeDeviceId", "ChargeDeviceRef", "ChargeDeviceName", "ChargeDeviceText", "ChargeDeviceStatus",
@@ -172,7 +186,8 @@ def run_device_refresh(spark: SparkSession, feed: DataFrame, lake_root: str, run
         converted.unpersist()
     C.log_warnings(observation, "charge_points_uk")
     table = VersionedTable(spark, f"{lake_root}/silver/charge_points_uk")
-    summary = table.publish(read_latest_snapshot(spark, f"{lake_root}/bronze", "charge_points_uk"), run_at=run_at)
+    bronze = read_latest_snapshot(spark, f"{lake_root}/bronze", "charge_points_uk")
+    summary = table.publish(bronze.to(DEVICE_SCHEMA), run_at=run_at)
     return {"table": table, "summary": summary}
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.text import format_epoch_ms
 from tidewater.operators.reshape import reorder_columns
 from tidewater.session import read_table
+from tidewater.sources.files import READERS
 
 SNAPSHOT = ["workspace", "dataset", "snapshot_stamp"]
 TABLE = ["workspace", "dataset"]
@@ -98,9 +99,8 @@ def reader_for(path: Column) -> tuple[Column, Column]:
     """(extension, reader) for a path: excel for xlsx/xls/xlsm, csv, parquet, json otherwise."""
     name = F.element_at(F.split(path, "/"), -1)
     ext = F.when(name.contains("."), F.lower(F.element_at(F.split(name, r"\."), -1))).otherwise(F.lit(""))
-    reader = (F.when(ext.isin("xlsx", "xls", "xlsm"), F.lit("excel")).when(ext == "csv", F.lit("csv"))
-              .when(ext == "parquet", F.lit("parquet")).otherwise(F.lit("json")))
-    return ext, reader
+    readers = F.create_map(*[F.lit(x) for pair in READERS.items() for x in pair])
+    return ext, F.coalesce(F.try_element_at(readers, ext), F.lit("json"))
 
 
 def route_by_extension(spark: SparkSession, data_dir: str) -> DataFrame:
