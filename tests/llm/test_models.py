@@ -42,7 +42,7 @@ def test_languages_of_unseen_words(spark, no_documents):
     letters = {"aa": "abcde", "bb": "vwxyz"}
     text = lambda lang: " ".join("".join(dice.choices(letters[lang], k=6)) for _ in range(20))
     docs = spark.createDataFrame([(i, text(k), k) for i, k in enumerate(["aa", "bb"] * 30)], "doc_id long, text string, lang string")
-    tests = spark.createDataFrame([(text("aa"),), (text("bb"),), (None,), ("12 %",)], "text string")
+    tests = spark.createDataFrame([(text("aa"),), (text("bb"),), (None,), ("12 % \u00bd",)], "text string")
     found = [r[0] for r in tests.select(langid.language(spark, langid.language_counts(docs))).collect()]
     assert [f.lang for f in found] == ["aa", "bb", "und", "und"] and all(0 <= f.score <= 1 for f in found)
     nothing = langid.language(spark, langid.language_counts(no_documents))

@@ -79,7 +79,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     payloads = spark.read.parquet(f"{path}/payloads").select(
         "digest", "payload", F.octet_length("payload").cast("long").alias("payload_bytes"),
         digest.alias("payload_digest"))
-    page = r"<urn:page:(\d*-?\d+)>"
+    page = r"<urn:page:(-?\d+)>"
     return spark.read.parquet(f"{path}/records").join(payloads, "digest").select(
         F.nullif(F.regexp_extract(header_field("WARC-Record-ID"), page, 1), F.lit("")).cast("long").alias("page_id"),
         header_field("WARC-Type").alias("record_type"),

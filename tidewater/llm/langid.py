@@ -91,7 +91,7 @@ class Backoff:
 
     def predict(self, text: str) -> tuple[str, float]:
         words = WORD.findall(text.lower())
-        if not words or not self.langs:
+        if not self.langs or not any(c.isalpha() for w in words for c in w):  # a fraction sign is no letter
             return UNKNOWN, 0.0
         known, scores = self.tables[0]
         rows = [known[w] for w in words if w in known]
