@@ -177,6 +177,7 @@ OPENING = {"Days": "Monday", "Hours": {"From": "08:00", "To": "18:00"}}
     ({"ChargeDeviceModel": 7}, {("ChargeDeviceModel", "string_type", "7")}),
     ({"OnStreetFlag": "yes"}, {("OnStreetFlag", "bool_type", "yes")}),
     ({"DeviceOwner": None}, {("DeviceOwner", "null_not_allowed", None)}),
+    ({"DeviceOwner": "left out", "Connector": "left out"}, {("DeviceOwner", "missing", None), ("Connector", "missing", None)}),
     ({"DeviceOwner": "Town"}, {("DeviceOwner", "model_type", None)}),
     ({"DeviceController": {"TelephoneNo": 12}}, {("DeviceController.TelephoneNo", "string_type", "12")}),
     ({"ChargeDeviceLocation": {"Latitude": "51", "Longitude": 0.5, "LocationShortDescription": 1, "Address": {"UPRN": 5}}},
@@ -188,7 +189,8 @@ OPENING = {"Days": "Monday", "Hours": {"From": "08:00", "To": "18:00"}}
      {("DeviceAccess.RegularOpenings.1.Days", "string_type", "1"), ("DeviceAccess.RegularOpenings.1.Hours.To", "missing", None)}),
 ])
 def test_device_contract(spark, folder, change, expected):
-    found = devices.device_contract_violations(spark, folder(device_feed=([(1, 1, SEEN, "S", SOUND | change)], FEED)))
+    device = {k: v for k, v in (SOUND | change).items() if v != "left out"}
+    found = devices.device_contract_violations(spark, folder(device_feed=([(1, 1, SEEN, "S", device)], FEED)))
     assert {(r.loc, r.code, r.value) for r in found.collect()} == expected
 
 

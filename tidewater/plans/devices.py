@@ -212,7 +212,8 @@ def contract_rules_flat(v: Column) -> list[C.Rule]:
         rules.append(C.Rule(key, "missing", n.isNull()))
         rules.append(C.Rule(key, "null_not_allowed", F.coalesce(F.is_variant_null(n), F.lit(False))))
         shaped = J.is_array(n) if key == "Connector" else J.is_object(n)
-        rules.append(C.Rule(key, "list_type" if key == "Connector" else "model_type", ~F.is_variant_null(n) & ~shaped))
+        rules.append(C.Rule(key, "list_type" if key == "Connector" else "model_type",
+                            n.isNotNull() & ~F.is_variant_null(n) & ~shaped))
     for key in ("Latitude", "Longitude"):
         n = J.node(v, "ChargeDeviceLocation", key)
         rules.append(C.Rule(f"ChargeDeviceLocation.{key}", "float_type",
