@@ -59,12 +59,20 @@ def test_recurring_lines_stay_in_the_first_document(spark, odd_documents, no_doc
     found = {r.doc_id: r for r in linedup.drop_recurring_lines(docs).collect()}
     assert "Printed on 0 May" in found[0].text and found[0].n_dropped == 0
     for i in range(1, 5):
-        assert found[i].text == f"{prose(i + 50)}\nshort line" and found[i].n_dropped == 1
+        assert found[i].text == prose(i + 50) and found[i].n_dropped == 2
     odd = linedup.drop_recurring_lines(odd_documents).collect()
     assert len(odd) == 9 and {r.doc_id for r in odd if r.n_dropped} == {2}
     assert linedup.drop_recurring_lines(no_documents).count() == 0
 
 
+def test_short_and_unspaced_lines_recur_too(spark):
+    texts = ["All rights reserved.\nPage 3\n\n本页面最后修订于2024年5月", "Page 4\nAll rights  reserved.\n\n本页面最后修订于2023年6月",
+             "版权所有\nPage 3", "版权所有"]
+    found = {r.doc_id: r for r in linedup.drop_recurring_lines(frame(spark, list(enumerate(texts)))).collect()}
+    assert [found[i].text for i in range(4)] == [texts[0], "Page 4\n", "版权所有", ""]
+    assert [found[i].n_dropped for i in range(4)] == [0, 2, 1, 1]
+
+
 def test_every_shared_window_is_found(spark, odd_documents, no_documents):
     item, short = prose(80, 14).replace("\n", " ").split(), "only three words"
     texts = [" ".join(item[2:12]), " ".join(item[2:11]), f"x {' '.join(item)} y {' '.join(item)}", f"Only, THREE words {prose(81)}"]

@@ -4,7 +4,9 @@ Lines are parsed to a fixed depth: token count first, then the leading tokens, w
 holds a digit counts as a variable field. Below such a leaf, the tokens that several different
 lines have at the same position stay, and the others become variable fields too, as long as enough
 of the line stays. Lines with equal templates are the same text with other values filled in. A
-template found in several documents is kept in the first of them and dropped from the rest.
+template found in several documents is kept in the first of them and dropped from the rest. Lines
+too short to tell text from values are compared by their exact words. In scripts written without
+spaces every character is a token.
 """
 
 from __future__ import annotations
@@ -23,27 +25,32 @@ MIN_TOKENS = 5
 SIMILARITY = 0.8
 FIELD = "<*>"
 DIGIT = re.compile("[0-9]")
+UNSPACED = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+TOKEN = re.compile(rf"[{UNSPACED}]|[^\s{UNSPACED}]+")
 LINE = pa.schema([("row_key", pa.int64()), ("doc_id", pa.int64()), ("line_no", pa.int32()), ("leaf", pa.int64()),
                   ("line", pa.int64()), ("content", pa.string())])
 
 
 def parsed_lines(docs: DataFrame, leading: int, min_tokens: int, with_content: bool = False) -> DataFrame:
-    """``row_key, doc_id, line_no, leaf, line`` of every line with enough tokens; leaf and line are
-    hashes. ``content`` holds the tokens, single-spaced, with those that hold a digit replaced."""
+    """``row_key, doc_id, line_no, leaf, line`` of every line that is not blank; leaf and line are
+    hashes. ``content`` holds the tokens, single-spaced, with those that hold a digit replaced.
+    Lines of fewer than ``min_tokens`` tokens keep their digits and have no leaf."""
 
     def parse(batches):
         for batch in batches:
             rows = []
             for key, doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), column_texts(batch)):
                 for line_no, line in enumerate(text.split("\n")):
-                    tokens = line.split()
-                    if len(tokens) < min_tokens:
+                    tokens = line.split() if line.isascii() else TOKEN.findall(line)
+                    if not tokens:
                         continue
-                    if DIGIT.search(line):
-                        tokens = [FIELD if DIGIT.search(t) else t for t in tokens]
+                    leaf = None
+                    if len(tokens) >= min_tokens:
+                        if DIGIT.search(line):
+                            tokens = [FIELD if DIGIT.search(t) else t for t in tokens]
+                        leaf = hashed(f"{len(tokens)} {' '.join(tokens[:leading])}")
                     content = " ".join(tokens)
-                    rows.append((key, doc_id, line_no, hashed(f"{len(tokens)} {' '.join(tokens[:leading])}"),
-                                 hashed(content), content if with_content else None))
+                    rows.append((key, doc_id, line_no, leaf, hashed(content), content if with_content else None))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), LINE.types)], schema=LINE)
 
@@ -57,7 +64,7 @@ def hashed(text: str) -> int:
 
 def line_templates(lines: DataFrame, contents: DataFrame, similarity: float) -> DataFrame:
     """``line, template`` for the distinct lines that share a leaf with another line."""
-    distinct = lines.groupBy("leaf", "line").agg(F.count("line").alias("n"))
+    distinct = lines.where("leaf is not null").groupBy("leaf", "line").agg(F.count("line").alias("n"))
     crowded = stored(distinct.groupBy("leaf").agg(F.count("line").alias("n")).where("n > 1").select("leaf"), "leaves")
     members = stored(contents.join(crowded, "leaf", "left_semi").groupBy("leaf", "line")
                      .agg(F.any_value("content").alias("content")), "leaf-lines")
@@ -98,9 +105,9 @@ def drop_recurring_lines(docs: DataFrame, **settings) -> DataFrame:
     """``docs`` with ``text`` freed of recurring lines and their count in ``n_dropped``, which replaces
     a column of that name.
 
-    Lines of fewer than ``min_tokens`` tokens always stay, and so does the first document's copy
-    of each template, repeats inside it included. A null or empty text stays as it is. Rows that
-    repeat exactly count as one document.
+    The first document's copy of each template stays, repeats inside it included. Lines of fewer than
+    ``min_tokens`` tokens recur only with the same words and numbers. Blank lines stay, and so does a
+    null or empty text. Rows that repeat exactly count as one document.
     """
     dropped = stored(recurring_lines(docs, **settings), "dropped-lines")
     packed = docs.select(row_key().alias("row_key"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
