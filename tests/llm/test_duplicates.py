@@ -73,6 +73,17 @@ def test_short_and_unspaced_lines_recur_too(spark):
     assert [found[i].n_dropped for i in range(4)] == [0, 2, 1, 1]
 
 
+def test_variable_fields_do_not_depend_on_the_number_of_lines(spark, monkeypatch):
+    # made-up names
+    names = [f"{a} {b}" for a in ("Anna", "Carl", "Eva", "Olaf") for b in ("Berg", "Holm", "Lund")]
+    texts = [f"This page was last checked and approved by {name} for the town archive" for name in names]
+    docs = frame(spark, list(enumerate([*texts, "This page was never read by anyone at all in the old town archive"])))
+    for lines in (1000, 4):
+        monkeypatch.setattr(linedup, "PART_LINES", lines)
+        found = {r.doc_id: r.n_dropped for r in linedup.drop_recurring_lines(docs).collect()}
+        assert found == {i: int(0 < i < 12) for i in range(13)}
+
+
 def test_every_shared_window_is_found(spark, odd_documents, no_documents):
     item, short = prose(80, 14).replace("\n", " ").split(), "only three words"
     texts = [" ".join(item[2:12]), " ".join(item[2:11]), f"x {' '.join(item)} y {' '.join(item)}", f"Only, THREE words {prose(81)}"]

@@ -1,9 +1,10 @@
 """Removal of lines that recur across documents, found through a tree of line templates.
 
 Lines are parsed to a fixed depth: token count first, then the leading tokens, where a token that
-holds a digit counts as a variable field. Below such a leaf, the tokens that several different
-lines have at the same position stay, and the others become variable fields too, as long as enough
-of the line stays. Lines with equal templates are the same text with other values filled in. A
+holds a digit counts as a variable field. Below such a leaf, the lines whose tokens are the most
+usual at their positions stand for templates, and every other line belongs to the one it shares most
+tokens with, as long as these are enough of the line: it is the same text with other values filled
+in. What a line has in common with its template does not depend on how many lines there are. A
 template found in several documents is kept in the first of them and dropped from the rest. Lines
 too short to tell text from values are compared by their exact words. In scripts written without
 spaces every character is a token.
@@ -11,7 +12,11 @@ spaces every character is a token.
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter, defaultdict
+from itertools import groupby, pairwise
+from operator import eq, itemgetter
 
 import pyarrow as pa
 import xxhash
@@ -23,6 +28,7 @@ from tidewater.llm.common import column_texts, documents, row_key, stored
 LEADING_TOKENS = 3
 MIN_TOKENS = 5
 SIMILARITY = 0.8
+PART_LINES = 1000
 FIELD = "<*>"
 DIGIT = re.compile("[0-9]")
 UNSPACED = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
@@ -62,21 +68,70 @@ def hashed(text: str) -> int:
     return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) - 2**63
 
 
-def line_templates(lines: DataFrame, contents: DataFrame, similarity: float) -> DataFrame:
-    """``line, template`` for the distinct lines that share a leaf with another line."""
+def leading_lines(leaf: list[tuple[int, list[str]]], leading: int, similarity: float) -> list[tuple[int, int]]:
+    """``line, template`` for the lines of one leaf, given with their tokens; a template is named by the
+    line that stands for it.
+
+    Two lines that differ in at most d tokens have one of d + 1 sections in common, so only lines with
+    an equal section are compared.
+    """
+    size = len(leaf[0][1])
+    enough = math.ceil(similarity * size - 1e-9)
+    start = leading if size - leading > size - enough else 0
+    cuts = [start + (size - start) * k // (size - enough + 1) for k in range(size - enough + 2)]
+    usual = [Counter(column) for column in zip(*(tokens for _, tokens in leaf))]
+    ranked = sorted(leaf, key=lambda x: (-sum(n[t] for n, t in zip(usual, x[1])), x[0]))
+    found, sections = [], defaultdict(list)
+    for at, (line, tokens) in enumerate(ranked):
+        keys = [(a, *tokens[a:b]) for a, b in pairwise(cuts)]
+        near = {i for k in keys if k in sections for i in sections[k]}
+        shared, best = max(((sum(map(eq, tokens, ranked[i][1])), -i) for i in near), default=(0, 0))
+        if near and shared >= enough:
+            found.append((line, ranked[-best][0]))
+        else:
+            found.append((line, line))
+            for k in keys:
+                sections[k].append(at)
+    return found
+
+
+def leaf_templates(members: DataFrame, leading: int, similarity: float) -> DataFrame:
+    """``leaf, line, template`` of the distinct lines ``leaf, part, line, content``, each part by itself."""
+
+    def work(batches):
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        out = []
+        for (leaf, _), part in groupby(rows, itemgetter(0, 1)):
+            part = [(line, content.split(" ")) for _, _, line, content in part]
+            out += [(leaf, *pair) for pair in leading_lines(part, leading, similarity)]
+            if len(out) >= 10_000:
+                yield table(out)
+                out = []
+        if out:
+            yield table(out)
+
+    def table(rows):
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names=["leaf", "line", "template"])
+
+    dealt = members.select("leaf", "part", "line", "content").repartition("leaf", "part").sortWithinPartitions("leaf", "part")
+    return dealt.mapInArrow(work, "leaf long, line long, template long")
+
+
+def line_templates(lines: DataFrame, contents: DataFrame, leading: int, similarity: float) -> DataFrame:
+    """``line, template`` for the distinct lines that share a leaf with another line.
+
+    Large leaves are dealt into parts, whose templates are then matched with each other.
+    """
     distinct = lines.where("leaf is not null").groupBy("leaf", "line").agg(F.count("line").alias("n"))
-    crowded = stored(distinct.groupBy("leaf").agg(F.count("line").alias("n")).where("n > 1").select("leaf"), "leaves")
-    members = stored(contents.join(crowded, "leaf", "left_semi").groupBy("leaf", "line")
-                     .agg(F.any_value("content").alias("content")), "leaf-lines")
-    members = members.select("leaf", "line", F.split("content", " ").alias("tokens"))
-    tokens = members.select("leaf", "line", F.posexplode("tokens").alias("at", "token"))
-    shared = tokens.groupBy("leaf", "at", "token").agg(F.count("line").alias("n")).where("n > 1").drop("n")
-    placed = tokens.join(stored(shared, "leaf-tokens"), ["leaf", "at", "token"])
-    stable = placed.groupBy("leaf", "line").agg(
-        F.count("at").alias("n"), F.sum(F.xxhash64("at", "token").cast("decimal(20,0)")).alias("text"))
-    total = members.select("line", F.size("tokens").alias("size"))
-    enough = F.col("n") >= similarity * F.col("size")
-    return stable.join(total, "line").where(enough).select("line", F.xxhash64("leaf", "text").alias("template"))
+    parts = F.ceil(F.count("line") / PART_LINES).alias("parts")
+    crowded = stored(distinct.groupBy("leaf").agg(F.count("line").alias("n"), parts).where("n > 1").drop("n"), "leaves")
+    members = stored(contents.join(crowded, "leaf").groupBy("leaf", "line").agg(
+        F.any_value("content").alias("content"), F.any_value("parts").alias("parts")), "leaf-lines")
+    first = stored(leaf_templates(members.withColumn("part", F.expr("pmod(line, parts)")), leading, similarity), "part-templates")
+    heads = first.where("line = template").select("leaf", "line")
+    heads = members.where("parts > 1").join(heads, ["leaf", "line"], "left_semi").withColumn("part", F.lit(0))
+    merged = leaf_templates(heads, leading, similarity).select(F.col("line").alias("template"), F.col("template").alias("whole"))
+    return first.join(merged, "template", "left").select("line", F.coalesce("whole", "template").alias("template"))
 
 
 def recurring_lines(docs: DataFrame, leading: int = LEADING_TOKENS, min_tokens: int = MIN_TOKENS,
@@ -84,7 +139,7 @@ def recurring_lines(docs: DataFrame, leading: int = LEADING_TOKENS, min_tokens:
     """``row_key, dropped`` with the numbers of the lines to drop, for documents that have any."""
     lines = stored(parsed_lines(docs, leading, min_tokens).drop("content"), "lines")
     contents = parsed_lines(docs, leading, min_tokens, with_content=True).select("leaf", "line", "content")
-    templates = stored(line_templates(lines, contents, similarity), "line-templates")
+    templates = stored(line_templates(lines, contents, leading, similarity), "line-templates")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
     seen = lines.groupBy("line").agg(F.min(order).alias("first"), F.max(order).alias("last"))
     seen = stored(seen.join(templates, "line", "left").select(
