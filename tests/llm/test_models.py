@@ -25,6 +25,14 @@ def test_word_scores_equal_counts(odd_documents, no_documents):
     assert maxent.log_probabilities(no_documents, training).count() == 0
 
 
+def test_word_classes_rest_on_every_document(spark):
+    n = 12_000
+    docs = spark.range(n).selectExpr("id AS doc_id", f"concat('a', id * 7 % {maxent.ANCHORS}, ' w', id) AS text")
+    words = [f"a{k}".encode() for k in range(maxent.ANCHORS)] + [f"w{i}".encode() for i in range(n)]
+    classes = maxent.word_classes(docs, words)[maxent.ANCHORS:]
+    assert classes.tolist() == [i * 7 % maxent.ANCHORS for i in range(n)]
+
+
 def test_toxic_words_are_learned(spark, no_documents):
     bad = lambda i: i % 3 == 0
     docs = frame(spark, [(i, prose(i) + (" grubbish snorfle" if bad(i) else "")) for i in range(300)] + [(900, None)])  # made-up insults

@@ -28,7 +28,6 @@ ENDINGS = 8
 ADDED = 0.1
 HASH_BITS = 14
 SKIPS = (1, 2, 3)
-CLASS_DOCUMENTS = 10_000
 ROUNDS = 1
 STEP = 0.3
 CHUNK = 8192
@@ -121,9 +120,8 @@ class Model:
         self.smoothed = np.concatenate((np.log10(counts + ADDED), np.zeros(ENDINGS)))
 
 
-def word_classes(docs: DataFrame, words: list[bytes], sample: int = CLASS_DOCUMENTS) -> np.ndarray:
-    """Class of each word: which of the most frequent words comes before it most typically, judged
-    from at most ``sample`` documents."""
+def word_classes(docs: DataFrame, words: list[bytes]) -> np.ndarray:
+    """Class of each word: which of the most frequent words comes before it most typically."""
     shared = docs.sparkSession.sparkContext.broadcast(words)
 
     def follow(batches):
@@ -139,15 +137,14 @@ def word_classes(docs: DataFrame, words: list[bytes], sample: int = CLASS_DOCUME
             yield pa.RecordBatch.from_arrays([pa.array(pair // ANCHORS), pa.array(pair % ANCHORS), pa.array(n)],
                                              names=["word", "anchor", "n"])
 
-    picked = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    pairs = docs.join(F.broadcast(picked), "doc_id").select("text").mapInArrow(follow, "word long, anchor long, n long")
-    pairs = pairs.groupBy("word", "anchor").agg(F.sum("n").alias("n"))
+    pairs = docs.select("text").mapInArrow(follow, "word long, anchor long, n long")
+    pairs = stored(pairs.groupBy("word", "anchor").agg(F.sum("n").alias("n")), "word-pairs")
     usual = {r.anchor: r.n for r in pairs.groupBy("anchor").agg(F.sum("n").alias("n")).collect()}
     if not usual:
         return np.zeros(len(words), np.int64)
     rate = F.create_map(*[F.lit(x) for k, n in usual.items() for x in (k, float(n))])
     best = pairs.groupBy("word").agg(F.max_by("anchor", (F.col("n") - 0.5) / rate[F.col("anchor")]).alias("anchor"))
-    classes = np.arange(len(words)) % ANCHORS  # words that follow none of them in the sample
+    classes = np.arange(len(words)) % ANCHORS  # words that follow none of them
     found = best.toArrow()  # one row for each word of the lexicon at most
     classes[found["word"].to_numpy()] = found["anchor"].to_numpy()
     return classes
