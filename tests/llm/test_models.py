@@ -78,4 +78,7 @@ def test_unseen_spellings_of_phone_numbers(spark):
     model = pii.train(docs)
     found = [pii.personal_spans(f"{prose(i, 3)} {number()[1:]} {prose(i, 3)}", model)[1] for i in range(900, 940)]
     assert sum([k for _, k, _ in spans] == ["phone"] for spans in found) >= 32
+    grouped = [f"{dice.randint(20, 99)} {' '.join(str(dice.randint(10, 99)) for _ in range(5))}" for _ in range(40)]  # made-up numbers
+    found = [pii.personal_spans(f"{prose(i, 3)} {number} {prose(i, 3)}", model)[1] for i, number in enumerate(grouped)]
+    assert sum([k for _, k, _ in spans] == ["phone"] for spans in found) >= 32
     assert not pii.personal_spans("in 2024 we sold 1500 of 12 kinds", model)[1]

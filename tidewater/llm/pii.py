@@ -231,8 +231,8 @@ def personal_spans(text: str, model: SemiMarkov) -> tuple[list[tuple[int, str, i
         taken = [(a, b) for a, b in taken if b > tokens[0][0]]
         while ahead and ahead[-1][0] < tokens[-1][1]:
             taken.append(ahead.pop())
-        if all(any(a <= s and e <= b for a, b in taken) or not re.search(rf"[0-9]{{4}}|{AT_SIGN}|[0-9]\D[0-9]", text[s:e])
-               for s, e in words_of(text, tokens)):
+        rest = " ".join(text[s:e] for s, e in words_of(text, tokens) if not any(a <= s and e <= b for a, b in taken))
+        if len(digits_of(rest)) < 4 and not re.search(AT_SIGN, rest):  # no candidate is left
             continue
         bounds, rows = candidates(text, tokens)
         if len(bounds):
