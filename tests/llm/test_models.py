@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import frame, prose
@@ -33,6 +34,11 @@ def test_word_classes_rest_on_every_document(spark):
     assert classes.tolist() == [i * 7 % maxent.ANCHORS for i in range(n)]
 
 
+def test_most_words_have_context_features_of_their_own():
+    _, rows = maxent.histories([np.arange(30_000)], 30_000)
+    assert len(np.unique(rows[0])) > 20_000
+
+
 def test_toxic_words_are_learned(spark, no_documents):
     bad = lambda i: i % 3 == 0
     docs = frame(spark, [(i, prose(i) + (" grubbish snorfle" if bad(i) else "")) for i in range(300)] + [(900, None)])  # made-up insults

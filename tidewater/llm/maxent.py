@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from tidewater.llm.common import column_texts, documents, stored
 
 LEXICON_WORDS = 200_000
-ANCHORS = 24
-ENDINGS = 8
+ANCHORS = 32
+ENDINGS = 16
 ADDED = 0.1
-HASH_BITS = 14
+HASH_BITS = 16
 SKIPS = (1, 2, 3)
 ROUNDS = 1
 STEP = 0.3
@@ -166,8 +166,11 @@ def average(updates: DataFrame, parts: int) -> np.ndarray:
 
 
 def train(docs: DataFrame, model: Model, rounds: int = ROUNDS) -> None:
-    """Fit the class weights; each round passes over all training text once."""
-    parts = 64
+    """Fit the class weights; each round passes over all training text once.
+
+    Every task sends a whole model, so there are only as many tasks as keep the cores busy.
+    """
+    parts, tasks = 64, 2 * docs.sparkSession.sparkContext.defaultParallelism
     for _ in range(rounds):
         shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -194,7 +197,7 @@ def train(docs: DataFrame, model: Model, rounds: int = ROUNDS) -> None:
                      pa.array([seen] * parts, pa.int64()), pa.array(blocks, pa.binary())],
                     names=["block", "task", "n", "values"])
 
-        mean = average(docs.select("text").mapInArrow(update, "block int, task int, n long, values binary"), parts)
+        mean = average(docs.select("text").coalesce(tasks).mapInArrow(update, "block int, task int, n long, values binary"), parts)
         if len(mean):
             model.weights = mean.reshape(model.weights.shape)
 
