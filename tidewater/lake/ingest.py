@@ -11,6 +11,7 @@ from tidewater.lake.snapshots import read_latest_snapshot, stamp_of, write_snaps
 from tidewater.lake.versions import VersionedTable
 from tidewater.operators import contracts as C
 from tidewater.session import scratch_dir
+from tidewater.sources.records import read_records
 
 
 def ingest(spark: SparkSession, records: DataFrame, dataset: str, rules: Sequence[C.Rule] = (),
@@ -35,3 +36,16 @@ def ingest(spark: SparkSession, records: DataFrame, dataset: str, rules: Sequenc
     versioned = VersionedTable(spark, f"{lake_root}/silver/{dataset}")
     versioned.publish(bronze, run_at=run_at)
     return versioned.read()
+
+
+def ingest_files(spark: SparkSession, path: str, dataset: str, envelope: str | None = None, sheet: str | None = None,
+                 rules: Sequence[C.Rule] = (), transform: Callable[[DataFrame], DataFrame] | None = None,
+                 lake_root: str | None = None, run_at: datetime | None = None) -> DataFrame:
+    """Land the records of a JSON, CSV, Parquet or workbook file, or of a folder of such files, as a snapshot.
+
+    The stored rows are ``reader, record`` as :func:`~tidewater.sources.records.read_records` gives them, or what
+    ``transform`` makes of them. ``rules`` are checked on these rows before the transform; broken ones are counted
+    and every record is kept. JSON documents that lack the key ``envelope`` fail the call, and nothing is stored.
+    """
+    records = read_records(spark, path, envelope, sheet)
+    return ingest(spark, records, dataset, rules, transform, silver=False, lake_root=lake_root, run_at=run_at)
