@@ -34,3 +34,21 @@ def rank_desc_within(df: DataFrame, group: str, value: str, name: str = "rank")
         F.col(group).alias("_g"), F.col(value).alias("_v"), "_first")
     ranked = positioned.join(first, F.col(group).eqNullSafe(F.col("_g")) & F.col(value).eqNullSafe(F.col("_v")))
     return ranked.select(*[F.col(f"`{c}`") for c in df.columns], (F.col("_first") + 1).cast("int").alias(name))
+
+
+def with_previous(df: DataFrame, group: str, order: list[str], value: str, name: str = "previous") -> DataFrame:
+    """Add ``name`` = ``value`` of the row before in the same ``group`` by ``order``, null for the first.
+
+    Like the rank, this sorts all rows at once, so a group may span many tasks; only the last row of each
+    task is told to the next one. ``order`` should tell all rows of a group apart.
+    """
+    mid = F.monotonically_increasing_id()
+    tagged = df.orderBy(group, *order).select("*", F.shiftright(mid, _LOCAL_BITS).alias("_part"), mid.alias("_id"),
+                                              F.struct(F.col(group).alias("g"), F.col(value).alias("v")).alias("_own")).checkpoint(eager=True)
+    within = F.lag("_own").over(Window.partitionBy("_part").orderBy("_id"))
+    # one row for each task of the sort
+    ends = tagged.groupBy("_part").agg(F.max_by("_own", "_id").alias("_end"))
+    ends = ends.select("_part", F.lag("_end").over(Window.orderBy("_part")).alias("_end"))
+    joined = tagged.withColumn("_before", within).join(ends, "_part").withColumn("_before", F.coalesce("_before", "_end"))
+    same = F.col("_before.g").eqNullSafe(F.col(group)) & F.col("_before").isNotNull()
+    return joined.select(*[F.col(f"`{c}`") for c in df.columns], F.when(same, F.col("_before.v")).alias(name))

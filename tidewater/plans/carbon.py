@@ -161,6 +161,24 @@ def carbon_regional_daily_mean(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(high).alias("high_periods"))
 
 
+def cleanest_charging_windows(spark: SparkSession, data_dir: str, periods: int = 4) -> DataFrame:
+    """For each region and day the unbroken run of ``periods`` half-hours with the lowest mean forecast.
+
+    Every half-hour is added to the windows that it is part of; those that miss one are dropped. So no region
+    has to be sorted in one place.
+    """
+    history = intensity_history(read_table(spark, data_dir, "intensity_feed")).select("region_id", "start_period", "intensity_forecast")
+    offsets = F.explode(F.array(*[F.expr(f"interval {30 * i} minutes") for i in range(periods)]))
+    parts = history.where("intensity_forecast is not null").withColumn("offset", offsets)
+    windows = parts.groupBy("region_id", (F.col("start_period") - F.col("offset")).alias("window_start")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("intensity_forecast").alias("mean_intensity")).where(F.col("n") == periods)
+    best = windows.groupBy("region_id", F.to_date("window_start").alias("day")).agg(
+        F.min(F.struct("mean_intensity", "window_start")).alias("best"), F.count(F.lit(1)).alias("windows"))
+    days = history.groupBy("region_id", F.to_date("start_period").alias("day")).agg(F.avg("intensity_forecast").alias("day_mean"))
+    return best.join(days, ["region_id", "day"]).select(
+        "region_id", "day", "best.window_start", "best.mean_intensity", "windows", "day_mean")
+
+
 def carbon_fuel_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     h = intensity_history(read_table(spark, data_dir, "intensity_feed")).withColumn("day", F.to_date("start_period"))
     rows_per_day = h.groupBy("day").agg(F.count(F.lit(1)).alias("day_rows"))

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions import json as J
-from tidewater.functions.text import int_text_or_number, number_text_or_number, strip_text, text_default, truthy_flag
+from tidewater.functions.text import DECIMAL_TEXT, int_text_or_number, number_text_or_number, strip_text, text_default, truthy_flag
+from tidewater.lake.current import CurrentTable
 from tidewater.lake.snapshots import read_latest_snapshot, stamp_of, write_snapshot
 from tidewater.lake.versions import VersionedTable
 from tidewater.operators import contracts as C
 from tidewater.operators.dedup import latest_per_key
 from tidewater.operators.graph import connected_components
+from tidewater.operators.nearest import nearest
 from tidewater.session import read_table, scratch_dir
 
 # output column -> path in the device record (text columns)
@@ -304,9 +306,23 @@ STATE_COLUMNS = ["ChargeDeviceRef", "doc_id", "download_id", "ChargeDeviceName",
                  "Latitude", "Longitude", "DateUpdated", "deleted", "versions"]
 
 
-def device_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_table(spark: SparkSession, path: str) -> CurrentTable:
+    return CurrentTable(spark, path, ["ChargeDeviceRef"])
+
+
+def merge_devices(table: CurrentTable, accepted: DataFrame) -> list[int]:
+    """Merge accepted registry records into the current-state table; returns the buckets rewritten."""
     held = [c for c in STATE_COLUMNS if c not in ("deleted", "versions")]
-    return latest_state(accepted_devices(spark, data_dir), held).select(*STATE_COLUMNS)
+    rows = accepted.where(F.col("ChargeDeviceRef") != "").select(*held, "DateDeleted")
+    return table.merge(rows, STATE_ORDER, "download_id")
+
+
+def device_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current-state table after all downloads have been merged into it."""
+    table = device_table(spark, scratch_dir(spark, "current-devices"))
+    merge_devices(table, accepted_devices(spark, data_dir))
+    deleted = ~F.lower("DateDeleted").isin("", "n/a")
+    return table.read().withColumns({"deleted": deleted, "versions": F.col("copies")}).select(*STATE_COLUMNS)
 
 
 def current_devices(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -456,3 +472,29 @@ WHERE r.ChargeDeviceRef <> '' AND d.next_download_id IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM refs n WHERE n.download_id = d.next_download_id
                   AND n.ChargeDeviceRef = r.ChargeDeviceRef)
 """
+
+
+# ---- flood exposure -------------------------------------------------------------------------
+
+def located(df: DataFrame, lat: Column, lon: Column) -> DataFrame:
+    """``df`` with ``lat`` and ``lon``, without the rows whose coordinates are not numbers in range."""
+    return df.withColumns({"lat": lat, "lon": lon}).where(F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180))
+
+
+def charger_flood_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest flood warning area of every current charge device, and how far it is."""
+    number = lambda c: F.when(F.col(c).rlike(DECIMAL_TEXT), F.trim(c).try_cast("double"))
+    devices = located(current_devices(spark, data_dir, "Latitude", "Longitude"), number("Latitude"), number("Longitude"))
+    devices = devices.select("ChargeDeviceRef", "lat", "lon").checkpoint()
+    items = read_table(spark, data_dir, "feed_items").where("source_key = 'flood_areas'")
+    v = F.col("v")
+    items = items.select("fetched_at", "item_id", J.parse("item_json").alias("v")).select(
+        "fetched_at", "item_id", J.get(v, "@id").alias("area_id"), J.get(v, "label").alias("label"),
+        J.get(v, "riverOrSea").alias("riverOrSea"), number_text_or_number(J.node(v, "lat")).alias("a"),
+        number_text_or_number(J.node(v, "long")).alias("b"))
+    areas = located(items.where("area_id <> ''"), F.col("a"), F.col("b"))
+    areas = latest_per_key(areas, ["area_id"], ["fetched_at", "item_id"]).checkpoint()
+    near = nearest(devices, areas.select(F.col("area_id").alias("place_id"), "lat", "lon"))
+    return devices.join(near, ["lat", "lon"]).withColumnRenamed("place_id", "area_id").join(
+        areas.select("area_id", "label", "riverOrSea"), "area_id").select(
+        "ChargeDeviceRef", "area_id", "label", "riverOrSea", "distance_km")

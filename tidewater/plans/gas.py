@@ -127,6 +127,24 @@ def gas_flow_weekly_change(spark: SparkSession, data_dir: str) -> DataFrame:
                       change.cast("double").alias("change_pct"), "rolling_7d_kwh")
 
 
+def gas_point_direction_anomalies(spark: SparkSession, data_dir: str, factor: float = 3.0) -> DataFrame:
+    """Days whose energy differs by more than ``factor`` from the median of the four weeks before.
+
+    A day counts when its energy and the median have opposite signs, or when the greater of their absolute
+    values exceeds ``factor`` times the smaller. Days without a usable record take no part.
+    """
+    totals = gas_daily_point_totals(spark, data_dir).where("records > unusable and gas_day is not null")
+    # a point has one row a day, so a window holds 28 values at most
+    trailing = Window.partitionBy("pointKey", "direction").orderBy(F.unix_date("gas_day")).rangeBetween(-28, -1)
+    days = totals.withColumn("past", F.sort_array(F.collect_list("energy_kwh").over(trailing))).where(F.size("past") > 0)
+    middle = lambda shift: F.element_at("past", F.floor((F.size("past") + shift) / 2).cast("int")).cast("double")
+    median, energy = (middle(1) + middle(2)) / 2, F.col("energy_kwh")
+    days = days.select("gas_day", "pointKey", "direction", "energy_kwh", median.alias("median_kwh"),
+                       F.size("past").cast("bigint").alias("history_days"))
+    greater, smaller = F.greatest(F.abs(energy), F.abs("median_kwh")), F.least(F.abs(energy), F.abs("median_kwh"))
+    return days.where((F.signum(energy) * F.signum("median_kwh") < 0) | (greater > factor * smaller))
+
+
 def gas_flows_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = latest_revision(read_table(spark, data_dir, "gas_flows"), ["pointKey", "pointLabel", "periodFrom"])
     points = read_table(spark, data_dir, "flow_points")
