@@ -52,3 +52,21 @@ def with_previous(df: DataFrame, group: str, order: list[str], value: str, name:
     joined = tagged.withColumn("_before", within).join(ends, "_part").withColumn("_before", F.coalesce("_before", "_end"))
     same = F.col("_before.g").eqNullSafe(F.col(group)) & F.col("_before").isNotNull()
     return joined.select(*[F.col(f"`{c}`") for c in df.columns], F.when(same, F.col("_before.v")).alias(name))
+
+
+def totals_before(df: DataFrame, order: str, values: list[str]) -> DataFrame:
+    """``df`` with each of ``values`` replaced by its sum over all rows before, by ``order``, and ``previous``, the
+    order value of the row before. All rows are sorted over many tasks; a task is told the sums before it."""
+    mid = F.monotonically_increasing_id()
+    tagged = df.orderBy(order).select("*", F.shiftright(mid, _LOCAL_BITS).alias("_part"), mid.alias("_id")).checkpoint(eager=True)
+    by_task = Window.orderBy("_part")  # one row for each task of the sort
+    tasks = tagged.groupBy("_part").agg(F.max(order).alias("_last"), *[F.sum(v).alias(f"_sum_{v}") for v in values]).select(
+        "_part", F.lag("_last").over(by_task).alias("_last"),
+        *[F.coalesce(F.sum(f"_sum_{v}").over(by_task.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(f"_sum_{v}") for v in values])
+    within = Window.partitionBy("_part").orderBy("_id")
+    earlier = within.rowsBetween(Window.unboundedPreceding, -1)
+    sums = {v: F.coalesce(F.sum(v).over(earlier), F.lit(0)) for v in values}
+    rows = tagged.select("_part", *[F.col(f"`{c}`") for c in df.columns if c not in values], F.lag(order).over(within).alias("_lag"),
+                         *[total.alias(v) for v, total in sums.items()]).join(tasks, "_part")
+    return rows.select(*[(F.col(c) + F.col(f"_sum_{c}")).alias(c) if c in values else F.col(f"`{c}`") for c in df.columns],
+                       F.coalesce("_lag", "_last").alias("previous"))

@@ -498,3 +498,39 @@ def charger_flood_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return devices.join(near, ["lat", "lon"]).withColumnRenamed("place_id", "area_id").join(
         areas.select("area_id", "label", "riverOrSea"), "area_id").select(
         "ChargeDeviceRef", "area_id", "label", "riverOrSea", "distance_km")
+
+
+# ---- register of both sources ---------------------------------------------------------------
+
+REGISTER_SCHEMA = T.StructType(_columns(
+    ["ChargeDeviceRef", "source", "name", "network", "latitude", "longitude", "max_kw"],
+    latitude=T.DoubleType(), longitude=T.DoubleType(), max_kw=T.DoubleType()))
+
+
+def charge_point_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Public charge devices of the national registry and the London feed, published as one table.
+
+    A device in both takes its values from the national record, and one deleted there is left out.
+    """
+    number = lambda c: F.when(F.col(c).rlike(DECIMAL_TEXT), F.trim(c).try_cast("double"))
+    national = latest_state(accepted_devices(spark, data_dir), ["ChargeDeviceName", "DeviceNetworks", "Latitude", "Longitude", "Connectors"])
+    national = national.select(
+        "ChargeDeviceRef", "deleted", strip_text(F.col("ChargeDeviceName")).alias("name"), strip_text(F.col("DeviceNetworks")).alias("network"),
+        number("Latitude").alias("latitude"), number("Longitude").alias("longitude"),
+        F.array_max(F.transform("Connectors", lambda c: F.coalesce(c.RatedOutputkW, F.lit(0.0)))).alias("max_kw"))
+    v = F.col("v")
+    items = read_table(spark, data_dir, "feed_items").where("source_key = 'charge_points_london'").select(
+        "fetched_at", "item_id", J.parse("item_json").alias("v"))
+    text = lambda key: F.coalesce(strip_text(J.get(v, key)), F.lit(""))
+    london = latest_per_key(items.select(
+        J.get(v, "chargedeviceref").alias("ChargeDeviceRef"), "fetched_at", "item_id", text("chargedevicename").alias("name"),
+        text("devicenetworks").alias("network"), *[number_text_or_number(J.node(v, k)).alias(n) for k, n in (
+            ("latitude", "latitude"), ("longitude", "longitude"), ("rated_output_kw", "max_kw"))]).where("ChargeDeviceRef <> ''"),
+        ["ChargeDeviceRef"], ["fetched_at", "item_id"])
+    pick = [F.when(F.col("n.deleted").isNotNull(), F.col(f"n.{c}")).otherwise(F.col(f"l.{c}")).alias(c)
+            for c in ("name", "network", "latitude", "longitude", "max_kw")]
+    source = F.when(F.col("l.item_id").isNull(), "national").when(F.col("n.deleted").isNull(), "london").otherwise("both")
+    both = national.alias("n").join(london.alias("l"), "ChargeDeviceRef", "full").where(~F.coalesce("n.deleted", F.lit(False)))
+    table = VersionedTable(spark, f"{scratch_dir(spark, 'register')}/silver/charge_point_register")
+    table.publish(both.select("ChargeDeviceRef", source.alias("source"), *pick).to(REGISTER_SCHEMA))
+    return table.read()

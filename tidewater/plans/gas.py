@@ -288,25 +288,31 @@ def gas_refresh_overwrite(spark: SparkSession, data_dir: str, fail_on_violation:
 
 
 def backfill_refresh(spark: SparkSession, flows: DataFrame, table: VersionedTable, first: date, last: date,
-                     fail_on_violation: bool = False) -> None:
+                     fail_on_violation: bool = False) -> int:
+    """Publish one version for each day that has none yet; returns how many these were."""
+    published = {r.userMetadata for r in table.history().select("userMetadata").collect()}  # one row for each version
     start = table.latest_version()
     start = 0 if start is None else start + 1
     days = [first + timedelta(days=i) for i in range((last - first).days + 1)]
+    days = [d for d in days if f"as_of={d.isoformat()}" not in published]
+    if not days:
+        return 0
     # the run on day d sees every copy whose gas day lies in d-7..d, so the winner of (d, id) is
     # the latest copy over the gas days of that id inside the window: fold copies per (id, gas
     # day) first, then fan only the winners out to the eight run days that include them
     payload = F.struct(*revision_order(), *[F.col(c) for c in flows.columns])
     per_gas_day = flows.groupBy("id", gas_day().alias("_day")).agg(F.max(payload).alias("best"))
     run_days = per_gas_day.select("id", "best", F.explode(F.sequence("_day", F.date_add("_day", 7))).alias("as_of")) \
-        .where(F.col("as_of").between(F.lit(first), F.lit(last)))
+        .where(F.col("as_of").isin(days))
     per_day = run_days.groupBy("as_of", "id").agg(F.max("best").alias("best")).select(
         "as_of", *[F.col(f"best.{c}").alias(c) for c in flows.columns])
     if fail_on_violation:
         C.fail_on_violations(per_day, value_rules(), ["as_of", "id"], "gas_flows")
     accepted, _ = C.split(per_day, value_rules())
-    versioned = accepted.withColumn("v", (F.datediff("as_of", F.lit(first)) + start).cast("int"))
+    versioned = accepted.withColumn("v", (F.array_position(F.lit(days), F.col("as_of")) - 1 + start).cast("int"))
     table.write_versions(versioned.select("v", *FLOW_COLUMNS), "v",
                          [(start + i, f"as_of={d.isoformat()}") for i, d in enumerate(days)])
+    return len(days)
 
 
 def gas_flows_weekly_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
