@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -53,3 +54,26 @@ def one_row_each(docs: DataFrame, kept: DataFrame) -> DataFrame:
     found = packed.join(kept, packed.row_key == kept.kept_key, "left_semi")
     turn = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
     return found.withColumn("turn", turn).where("turn = 1").select("row.*")
+
+
+BITMAP_BITS = 2**25
+
+
+def key_bitmap(keys: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with the places of all values of the long column ``key``.
+
+    It tells most rows that have no partner in a join from the others before they are shuffled.
+    """
+    place = F.pmod("key", F.lit(BITMAP_BITS)) + 1  # Spark counts the places of a bitmap from one
+    parts = keys.select(place.alias("at")).groupBy(F.bitmap_bucket_number("at").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits"))
+    bitmap = np.zeros(BITMAP_BITS // 8, np.uint8)
+    for row in parts.collect():  # four megabytes at most
+        bitmap[(row.part - 1) * 4096:row.part * 4096] = np.frombuffer(row.bits, np.uint8)
+    return bitmap
+
+
+def may_hold(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """False for keys that are certainly not in the bitmap."""
+    at = keys % BITMAP_BITS
+    return (bitmap[at // 8] >> (at % 8).astype(np.uint8)) & 1 == 1

@@ -15,15 +15,18 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
+from collections.abc import Callable
 from itertools import groupby, pairwise
 from operator import eq, itemgetter
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import column_texts, documents, row_key, stored
+from tidewater.llm.common import column_texts, documents, key_bitmap, may_hold, row_key, stored
 
 LEADING_TOKENS = 3
 MIN_TOKENS = 5
@@ -37,12 +40,16 @@ LINE = pa.schema([("row_key", pa.int64()), ("doc_id", pa.int64()), ("line_no", p
                   ("line", pa.int64()), ("content", pa.string())])
 
 
-def parsed_lines(docs: DataFrame, leading: int, min_tokens: int, with_content: bool = False) -> DataFrame:
-    """``row_key, doc_id, line_no, leaf, line`` of every line that is not blank; leaf and line are
-    hashes. ``content`` holds the tokens, single-spaced, with those that hold a digit replaced.
-    Lines of fewer than ``min_tokens`` tokens keep their digits and have no leaf."""
+def parsed_lines(docs: DataFrame, leading: int, min_tokens: int, leaves: np.ndarray | None = None) -> DataFrame:
+    """``row_key, doc_id, line_no, leaf, line`` of every line that is not blank; leaf and line are hashes.
+    Lines of fewer than ``min_tokens`` tokens keep their digits and have no leaf.
+
+    With a bitmap of ``leaves``, only lines that may belong to one of them are given, and ``content`` holds
+    their tokens, single-spaced, with those that hold a digit replaced."""
+    shared = docs.sparkSession.sparkContext.broadcast(leaves)
 
     def parse(batches):
+        wanted = shared.value
         for batch in batches:
             rows = []
             for key, doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), column_texts(batch)):
@@ -55,10 +62,13 @@ def parsed_lines(docs: DataFrame, leading: int, min_tokens: int, with_content: b
                         if DIGIT.search(line):
                             tokens = [FIELD if DIGIT.search(t) else t for t in tokens]
                         leaf = hashed(f"{len(tokens)} {' '.join(tokens[:leading])}")
+                    elif wanted is not None:
+                        continue
                     content = " ".join(tokens)
-                    rows.append((key, doc_id, line_no, leaf, hashed(content), content if with_content else None))
+                    rows.append((key, doc_id, line_no, leaf, hashed(content), None if wanted is None else content))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), LINE.types)], schema=LINE)
+                found = pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), LINE.types)], schema=LINE)
+                yield found if wanted is None else found.filter(pa.array(may_hold(wanted, found["leaf"].to_numpy())))
 
     keyed = docs.select(row_key().alias("row_key"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     return keyed.mapInArrow(parse, "row_key long, doc_id long, line_no int, leaf long, line long, content string")
@@ -117,14 +127,17 @@ def leaf_templates(members: DataFrame, leading: int, similarity: float) -> DataF
     return dealt.mapInArrow(work, "leaf long, line long, template long")
 
 
-def line_templates(lines: DataFrame, contents: DataFrame, leading: int, similarity: float) -> DataFrame:
-    """``line, template`` for the distinct lines that share a leaf with another line.
+def line_templates(lines: DataFrame, contents_of: Callable[[np.ndarray], DataFrame], leading: int,
+                   similarity: float) -> DataFrame:
+    """``line, template`` for the distinct lines that share a leaf with another line; ``contents_of`` gives the
+    contents of the lines in a bitmap of leaves.
 
     Large leaves are dealt into parts, whose templates are then matched with each other.
     """
     distinct = lines.where("leaf is not null").groupBy("leaf", "line").agg(F.count("line").alias("n"))
     parts = F.ceil(F.count("line") / PART_LINES).alias("parts")
     crowded = stored(distinct.groupBy("leaf").agg(F.count("line").alias("n"), parts).where("n > 1").drop("n"), "leaves")
+    contents = contents_of(key_bitmap(crowded.select(F.col("leaf").alias("key"))))
     members = stored(contents.join(crowded, "leaf").groupBy("leaf", "line").agg(
         F.any_value("content").alias("content"), F.any_value("parts").alias("parts")), "leaf-lines")
     first = stored(leaf_templates(members.withColumn("part", F.expr("pmod(line, parts)")), leading, similarity), "part-templates")
@@ -138,8 +151,8 @@ def recurring_lines(docs: DataFrame, leading: int = LEADING_TOKENS, min_tokens:
                     similarity: float = SIMILARITY) -> DataFrame:
     """``row_key, dropped`` with the numbers of the lines to drop, for documents that have any."""
     lines = stored(parsed_lines(docs, leading, min_tokens).drop("content"), "lines")
-    contents = parsed_lines(docs, leading, min_tokens, with_content=True).select("leaf", "line", "content")
-    templates = stored(line_templates(lines, contents, leading, similarity), "line-templates")
+    contents_of = lambda leaves: parsed_lines(docs, leading, min_tokens, leaves).select("leaf", "line", "content")
+    templates = stored(line_templates(lines, contents_of, leading, similarity), "line-templates")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
     seen = lines.groupBy("line").agg(F.min(order).alias("first"), F.max(order).alias("last"))
     seen = stored(seen.join(templates, "line", "left").select(
@@ -170,7 +183,16 @@ def drop_recurring_lines(docs: DataFrame, **settings) -> DataFrame:
     rest = [text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns
             if c != "n_dropped"]
     n_dropped = F.when(F.col("dropped").isNull(), 0).otherwise(F.size("dropped")).cast("long")
-    return packed.join(dropped, "row_key", "left").select(*rest, n_dropped.alias("n_dropped"))
+    hit = docs.sparkSession.sparkContext.broadcast(key_bitmap(dropped.select(F.col("row_key").alias("key"))))
+
+    @F.pandas_udf("boolean")
+    def may_lose_lines(keys: pd.Series) -> pd.Series:
+        return pd.Series(may_hold(hit.value, keys.to_numpy()))
+
+    # texts that keep all their lines need not be shuffled
+    untouched = packed.where(~may_lose_lines("row_key")).withColumn("dropped", F.lit(None).cast("array<int>"))
+    rows = packed.where(may_lose_lines("row_key")).join(dropped, "row_key", "left").unionByName(untouched)
+    return rows.select(*rest, n_dropped.alias("n_dropped"))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
