@@ -74,3 +74,13 @@ def test_search_equals_all_pairs(spark):
         want |= {(q, n + 1): (i, -s) for n, (s, i) in enumerate(scores[:5])}
     assert found == want
     assert topk.top_k(vectors.where("false"), vectors.where("false")).count() == 0
+
+
+def test_every_underfull_sequence_gets_its_turn():
+    # the emptiest sequences can change nothing among themselves, only with fuller ones
+    groups = [[26, 26, 26]] * 10 + [[12, 68]] * 40
+    lengths = [n for group in groups for n in group]
+    at = iter(range(len(lengths)))
+    found = packing.improve([[next(at) for _ in group] for group in groups], lengths, 100, tried=8)
+    assert sorted(i for b in found for i in b) == list(range(len(lengths)))
+    assert all(sum(lengths[i] for i in b) <= 100 for b in found) and len(found) < len(groups)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from bisect import bisect_left, insort
+from itertools import combinations
 from zlib import crc32
 
 import numpy as np
@@ -100,10 +101,14 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
 
 def best_change(giver: list[int], taker: list[int], free: int, lengths: list[int]) -> tuple[int, list[int], list[int]]:
     """The change that moves most tokens into ``taker``: its size, what goes in and what comes out."""
-    mine, theirs = {lengths[i]: i for i in giver}, {lengths[i]: i for i in taker}  # one of each length will do
-    best = max(((a, [i], []) for a, i in mine.items() if a <= free), default=(0, [], []))
-    given = [(a, [i]) for a, i in mine.items()]
-    given += [(lengths[i] + lengths[j], [i, j]) for n, i in enumerate(giver[:64]) for j in giver[n + 1:64]]
+    mine: dict[int, list[int]] = {}
+    for i in giver:
+        mine.setdefault(lengths[i], []).append(i)
+    theirs = {lengths[i]: i for i in taker}  # one of each length will do; a bin holds few different ones
+    best = max(((a, same[:1], []) for a, same in mine.items() if a <= free), default=(0, [], []))
+    given = [(a, same[:1]) for a, same in mine.items()]
+    given += [(a + b, [x[0], y[0]]) for (a, x), (b, y) in combinations(mine.items(), 2)]
+    given += [(2 * a, same[:2]) for a, same in mine.items() if len(same) > 1]
     for out, k in theirs.items():
         for a, some in given:
             if best[0] < a - out <= free:
@@ -112,11 +117,19 @@ def best_change(giver: list[int], taker: list[int], free: int, lengths: list[int
 
 
 def improve(bins: list[list[int]], lengths: list[int], capacity: int, tried: int = TRIED_BINS) -> list[list[int]]:
-    """Local search between the emptiest bins; every change raises the sum of squared fills."""
-    fill = [sum(lengths[i] for i in b) for b in bins]
-    order = sorted((b for b in range(len(bins)) if fill[b] < capacity), key=fill.__getitem__)[:tried]
+    """Local search between underfull bins; every change raises the sum of squared fills.
+
+    It starts with the ``tried`` emptiest bins. As long as there are more bins than the lengths need, further
+    ones take the place of the fullest that allow no change any more, until all have had their turn.
+    """
+    fill, needed = [sum(lengths[i] for i in b) for b in bins], -(-sum(lengths) // capacity)
+    waiting = sorted((b for b in range(len(bins)) if fill[b] < capacity), key=fill.__getitem__, reverse=True)
+    order = [waiting.pop() for _ in range(min(tried, len(waiting)))]
     changed = True
-    while changed:
+    while changed or waiting and sum(map(bool, bins)) > needed:
+        if not changed:
+            order = sorted(order, key=fill.__getitem__)[:tried // 2]
+            order += [waiting.pop() for _ in range(min(tried - len(order), len(waiting)))]
         changed = False
         order.sort(key=fill.__getitem__)
         for n, giver in enumerate(order):
