@@ -7,7 +7,8 @@ training text makes on its own, averaged over all partitions in each round.
 
 Frequent words have classes by the company they keep: the common word that most typically comes
 before them. All other words share classes by how they end, and their counts stay in a table that
-is joined and never gathered, so the model rests on the counts of every training token.
+is joined and never gathered, so the model rests on the counts of every training token. Words that
+were seen once are always among these, so the classes know how seldom a word is new.
 """
 
 from __future__ import annotations
@@ -213,7 +214,7 @@ def log_probabilities(docs: DataFrame, training: Column) -> DataFrame:
     known = docs.where(training)
     counts = stored(word_counts(known), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("word")).first()
-    lexicon = counts.orderBy(F.desc("n"), "word").limit(LEXICON_WORDS).toArrow()
+    lexicon = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(LEXICON_WORDS).toArrow()
     words, frequency = lexicon["word"].to_pylist(), lexicon["n"].to_numpy().astype(float)
     rare = counts
     if words:
