@@ -13,7 +13,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.common import column_texts, documents, stored
@@ -33,13 +33,16 @@ def grams(word: str, n: int) -> list[str]:
 
 def language_counts(docs: DataFrame, rows: int = TRAINING_ROWS, table_rows: int = TABLE_ROWS) -> DataFrame:
     """``size, term, lang, n``: how often words (size 0) and character n-grams (size n) occur in
-    each language, for the ``table_rows`` most frequent terms of each size.
+    each language, for the most frequent terms of each size.
 
-    At most ``rows`` documents with a language are counted, picked by a hash of doc_id.
+    Languages share the ``table_rows`` terms of a size, and the at most ``rows`` documents that are counted,
+    in equal parts, so a large language leaves room for a small one. Documents are picked by a hash of doc_id.
     """
-    picked = docs.where("lang is not null and doc_id is not null").select("doc_id").distinct()
-    picked = picked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    texts = docs.where("lang is not null").join(F.broadcast(picked), "doc_id").select("text", "lang")
+    known = docs.where("lang is not null and doc_id is not null")
+    langs = max(1, known.select("lang").distinct().count())
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    picked = known.select("doc_id", "lang").distinct().withColumn("turn", turn).where(F.col("turn") <= max(1, rows // langs))
+    texts = known.join(F.broadcast(picked.select("doc_id", "lang")), ["doc_id", "lang"]).select("text", "lang")
 
     def count(batches):
         for batch in batches:
@@ -61,12 +64,9 @@ def language_counts(docs: DataFrame, rows: int = TRAINING_ROWS, table_rows: int
     counts = (texts.mapInArrow(count, "size long, term string, lang string, n long")
               .groupBy("size", "term", "lang").agg(F.sum("n").alias("n")))
     counts = stored(counts, "language-counts")
-    totals = counts.groupBy("size", "term").agg(F.sum("n").alias("total"))
-    kept = None
-    for size in range(LONGEST_GRAM + 1):
-        top = totals.where(F.col("size") == size).orderBy(F.desc("total"), "term").limit(table_rows)
-        kept = top if kept is None else kept.union(top)
-    return counts.join(kept.select("size", "term"), ["size", "term"])
+    place = F.row_number().over(Window.partitionBy("size", "lang").orderBy(F.desc("n"), "term"))
+    kept = counts.withColumn("place", place).where(F.col("place") <= max(1, table_rows // langs))
+    return counts.join(kept.select("size", "term").distinct(), ["size", "term"])
 
 
 class Backoff:
