@@ -26,6 +26,26 @@ def test_word_scores_equal_counts(odd_documents, no_documents):
     assert maxent.log_probabilities(no_documents, training).count() == 0
 
 
+def test_texts_are_likelier_than_nonsense_and_than_their_single_words(spark):
+    dice = random.Random(11)
+    words = prose(12, 600).split()
+    follow = {w: dice.sample(words, 3) for w in words}  # every word allows three others behind it
+
+    def text():
+        word, out = dice.choice(words), []
+        for _ in range(60):
+            out.append(word)
+            word = dice.choice(follow[word])
+        return " ".join(out + ["".join(dice.choices("aeiklmnorst", k=9))])  # and a word of its own
+
+    nonsense = lambda: " ".join("".join(dice.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(60))
+    docs = frame(spark, [(i, text()) for i in range(1500)] + [(2000 + i, nonsense()) for i in range(20)])
+    rows = maxent.log_probabilities(docs, F.col("doc_id") < 1400).where("held_out").collect()
+    mean = lambda name, some: sum(r[name] for r in some) / sum(r.n_tokens for r in some)
+    texts, odd = [r for r in rows if r.doc_id < 2000], [r for r in rows if r.doc_id >= 2000]
+    assert mean("score", odd) < mean("score", texts) - 1 and mean("score", texts) > mean("base_score", texts)
+
+
 def test_word_classes_rest_on_every_document(spark):
     n = 12_000
     docs = spark.range(n).selectExpr("id AS doc_id", f"concat('a', id * 7 % {maxent.ANCHORS}, ' w', id) AS text")
@@ -63,6 +83,16 @@ def test_languages_of_unseen_words(spark, no_documents):
     assert {r[0].lang for r in tests.select(nothing).collect()} == {"und"}
 
 
+def test_a_large_language_leaves_room_for_a_small_one(spark):
+    dice = random.Random(8)
+    text = lambda letters: " ".join("".join(dice.choices(letters, k=6)) for _ in range(30))
+    docs = spark.createDataFrame([(i, text("abcdefg"), "large") for i in range(400)] + [(500 + i, text("tuvwxyz"), "small") for i in range(4)],
+                                 "doc_id long, text string, lang string")
+    counts = langid.language_counts(docs, rows=40, table_rows=100)
+    tests = spark.createDataFrame([(text("tuvwxyz"),), (text("abcdefg"),)], "text string")
+    assert [r[0].lang for r in tests.select(langid.language(spark, counts)).collect()] == ["small", "large"]
+
+
 def test_personal_data(spark, no_documents):
     # made-up addresses and numbers
     text = "é bob.s@mail.example.com, 10.0.0.255 and 10.0.0.256; 4111 1111 1111 1111 or +1 (785) 555-9997 x@y"
@@ -77,6 +107,18 @@ def test_personal_data(spark, no_documents):
     assert pii.find_personal_data(no_documents, pii.train(no_documents)).count() == 0
 
 
+def test_spans_across_the_pieces_of_a_long_stretch(spark):
+    # made-up numbers
+    model = pii.train(frame(spark, [(i, f"{prose(i)} +44 785 555 {1000 + i} and +1 (785) 555-{2000 + i}") for i in range(60)]))
+    number, found = "0044 785 555 1234", 0
+    for before in range(186, 206):
+        text = "1 " * before + "; " + number + " ;" + " 1" * 300
+        found += any(a <= text.index(number) and b >= text.index(number) + len(number) for a, _, b in pii.personal_spans(text, model)[1])
+    pieces = [[t for t in piece[:fresh]] for piece, fresh in pii.regions("1 " * 900)]
+    assert sum(pieces, []) == [t.span() for t in pii.TOKEN.finditer(("1 " * 900))]
+    assert found in (0, 20)  # where a number stands does not matter
+
+
 def test_unseen_spellings_of_phone_numbers(spark):
     dice = random.Random(4)
     number = lambda: f"+1 ({dice.randint(200, 999)}) 555-{dice.randint(1000, 9999)}"  # made-up numbers

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.common import column_texts, documents
 
 KINDS = ("email", "ip", "card", "phone")
-TRAINING_REGIONS = 800
+TRAINING_REGIONS = 1500
 LONGEST_SEGMENT = 14
 REGION_TOKENS = 400
 
@@ -67,11 +67,17 @@ def pattern_spans(text: str) -> list[tuple[int, str, int]]:
 
 
 def regions(text: str):
-    """Start and tokens (``start, end``) of each stretch that may hold personal data."""
+    """Tokens (``start, end``) of each stretch that may hold personal data, and how many of them may start a span.
+
+    Long stretches are split into pieces that overlap by the longest segment. A span that starts in the
+    overlap belongs to the later piece, which holds all of it.
+    """
     for m in REGION.finditer(text):
         tokens = [t.span() for t in TOKEN.finditer(text, m.start(), m.end())]
-        for at in range(0, len(tokens), REGION_TOKENS):
-            yield tokens[at:at + REGION_TOKENS]
+        step = REGION_TOKENS - LONGEST_SEGMENT
+        for at in range(0, max(1, len(tokens) - LONGEST_SEGMENT), step):
+            piece = tokens[at:at + REGION_TOKENS]
+            yield piece, len(piece) if at + REGION_TOKENS >= len(tokens) else step
 
 
 def segment_features(span: str) -> list[float]:
@@ -208,7 +214,7 @@ def train(docs: DataFrame, examples: int = TRAINING_REGIONS, passes: int = 4) ->
 
     def cut(batches):
         for batch in batches:
-            found = [t[max(0, r[0][0] - 20):r[-1][1] + 20] for t in column_texts(batch) for r in regions(t)]
+            found = [t[max(0, r[0][0] - 20):r[-1][1] + 20] for t in column_texts(batch) for r, _ in regions(t)]
             yield pa.RecordBatch.from_arrays([pa.array([f[:300] for f in found], pa.string())], names=["near"])
 
     picked = docs.select("text").mapInArrow(cut, "near string").distinct().orderBy(F.xxhash64("near"), "near").limit(examples)
@@ -227,7 +233,7 @@ def personal_spans(text: str, model: SemiMarkov) -> tuple[list[tuple[int, str, i
     """Pattern spans, and these together with the model's spans that overlap none of them."""
     base = pattern_spans(text)
     added, taken, ahead = [], [], sorted(((a, b) for a, _, b in base), reverse=True)
-    for tokens in regions(text):
+    for tokens, fresh in regions(text):
         taken = [(a, b) for a, b in taken if b > tokens[0][0]]
         while ahead and ahead[-1][0] < tokens[-1][1]:
             taken.append(ahead.pop())
@@ -238,7 +244,7 @@ def personal_spans(text: str, model: SemiMarkov) -> tuple[list[tuple[int, str, i
         if len(bounds):
             for i, j, y in model.best(len(tokens), bounds, rows):
                 a, b = tokens[i][0], tokens[j - 1][1]
-                if all(b <= s or e <= a for s, e in taken):
+                if i < fresh and all(b <= s or e <= a for s, e in taken):
                     added.append((a, KINDS[y - 1], b))
     return base, sorted(base + added, key=lambda s: (s[0], KINDS.index(s[1])))
 

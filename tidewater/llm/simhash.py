@@ -143,6 +143,17 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS, list_rows:
             .mapInArrow(work, "a long, b long"))
 
 
+def linked_groups(marked: DataFrame, max_bits: int) -> DataFrame:
+    """``marked`` (``doc_id, row_key, fp``, written down) with the ``component_id`` of each fingerprint."""
+    smallest = stored(marked.groupBy("fp").agg(F.min("doc_id").alias("least_id")), "distinct-fingerprints")
+    parts = link_components(marked.sparkSession, fingerprint_links(smallest.select("fp"), max_bits))
+    placed = smallest.join(parts.withColumnRenamed("node", "fp"), "fp", "left")
+    placed = placed.select("fp", "least_id", F.coalesce("component", "fp").alias("part"))
+    lowest = placed.groupBy("part").agg(F.min("least_id").alias("component_id"))
+    names = stored(placed.join(lowest, "part").select("fp", "component_id"), "fingerprint-components")
+    return marked.join(names, "fp")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id, row_key, fingerprint, component_id`` for every row of ``docs``.
 
@@ -151,26 +162,37 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     like any other. Repeated rows give repeated results. A row without doc_id keeps a null id and
     still takes part; a component of such rows alone has a null component_id.
     """
-    spark = docs.sparkSession
     marked = stored(fingerprints(docs, shingle_words), "fingerprints")
-    smallest = stored(marked.groupBy("fp").agg(F.min("doc_id").alias("least_id")), "distinct-fingerprints")
-    parts = link_components(spark, fingerprint_links(smallest.select("fp"), max_bits))
-    placed = smallest.join(parts.withColumnRenamed("node", "fp"), "fp", "left")
-    placed = placed.select("fp", "least_id", F.coalesce("component", "fp").alias("part"))
-    lowest = placed.groupBy("part").agg(F.min("least_id").alias("component_id"))
-    names = stored(placed.join(lowest, "part").select("fp", "component_id"), "fingerprint-components")
     digits = F.lower(F.lpad(F.hex("fp"), 16, "0"))
-    return marked.join(names, "fp").select("doc_id", "row_key", digits.alias("fingerprint"), "component_id")
+    return linked_groups(marked, max_bits).select("doc_id", "row_key", digits.alias("fingerprint"), "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one row left of each near-duplicate group: the one with the smallest doc_id,
-    a row without doc_id only where the group has no other. Columns stay as they are."""
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
+def first_of_groups(groups: DataFrame) -> DataFrame:
+    """``doc_id, row_key`` of the row that stays of each group."""
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
-    by = [F.coalesce("component_id", F.lit(0)), F.when(F.col("component_id").isNull(), F.col("fingerprint"))]
-    kept = groups.groupBy(*by).agg(first.alias("kept")).select(F.col("kept.row_key").alias("kept_key"))
-    return one_row_each(docs, stored(kept, "kept-documents"))
+    by = [F.coalesce("component_id", F.lit(0)), F.when(F.col("component_id").isNull(), F.col("fp"))]
+    return groups.groupBy(*by).agg(first.alias("kept")).select("kept.doc_id", "kept.row_key")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
+                         originals: DataFrame | None = None) -> DataFrame:
+    """``docs`` with one row left of each near-duplicate group: the one with the smallest doc_id,
+    a row without doc_id only where the group has no other. Columns stay as they are.
+
+    Where earlier steps took text away, copies may have little left in common. With ``originals``
+    (``doc_id, text``) those that remain are compared once more by the texts they had at first. Rows without
+    an original are compared by what they hold; of originals that share a doc_id one counts.
+    """
+    marked = stored(fingerprints(docs, shingle_words), "fingerprints")
+    kept = stored(first_of_groups(linked_groups(marked, max_bits)), "kept-documents")
+    if originals is not None:
+        before = fingerprints(originals, shingle_words).groupBy("doc_id").agg(F.min("fp").alias("before"))
+        own = marked.select("row_key", "fp").distinct()
+        again = kept.join(own, "row_key").join(before, "doc_id", "left").select(
+            "doc_id", "row_key", F.coalesce("before", "fp").alias("fp"))
+        again = stored(again, "original-fingerprints")
+        kept = stored(first_of_groups(linked_groups(again, max_bits)), "kept-originals")
+    return one_row_each(docs, kept.select(F.col("row_key").alias("kept_key")))
 
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
