@@ -28,8 +28,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return simhash.drop_near_duplicates(docs)
+    """One document of each group of near-duplicates, also of those that lost the lines they shared."""
+    return simhash.drop_near_duplicates(docs, originals=documents(spark, data_dir))
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
