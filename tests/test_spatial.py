@@ -1,6 +1,7 @@
 """The grid-based spatial jobs checked against testing every pair by hand."""
 
 import math
+import random
 
 import pytest
 
@@ -43,6 +44,43 @@ def test_devices_in_areas_matches_every_pair(spark, data_root, sf):
     assert got == want
 
 
+def test_charging_supply_matches_every_pair(spark):
+    square = lambda x, y, n: f"(({x} {y}, {x + n} {y}, {x + n} {y + n}, {x} {y + n}, {x} {y}))"
+    shapes = {1: f"POLYGON {square(0, 0, 1)}", 2: f"MULTIPOLYGON ({square(0.5, 0.5, 1)}, {square(-3, 2, 0.5)})",
+              3: f"POLYGON {square(50, 50, 1)}", 4: "POLYGON ((0 0, 1 0, 1 1, 0 1, 0 0), (0.2 0.2, 0.8 0.2, 0.8 0.8, 0.2 0.8, 0.2 0.2))"}
+    sizes = {1: 200.0, 2: float("nan"), 3: 10.0, 4: 0.0}
+    polygons = spark.createDataFrame([(i, "E1", "", sizes[i], g) for i, g in shapes.items()],
+                                     "feature_id long, gsscode string, name1_text string, areahectares double, geometry string")
+    rnd = random.Random(3)
+    points = [(rnd.uniform(-3, 2), rnd.uniform(-1, 3), rnd.choice([None, 7.0, 50.0])) for _ in range(500)]
+    points += [(0.1, 0.1, 22.0)] * 3 + [(0.0, 0.5, 9.0), (None, 0.5, 9.0), (0.5, None, 9.0)]
+    chargers = spark.createDataFrame(points, "longitude double, latitude double, max_kw double")
+    got = {r.feature_id: tuple(r)[3:] for r in areas.charging_supply(chargers, polygons).collect()}
+    for i, shape in shapes.items():
+        rings = [[tuple(map(float, p.split())) for p in ring.strip("()").split(", ")]
+                 for ring in shape.split("POLYGON ")[1].split("), (")]
+        held = [kw or 0.0 for x, y, kw in points if x is not None and y is not None and _inside_by_hand(x, y, rings)]
+        density = len(held) / sizes[i] * 100 if sizes[i] > 0 else None
+        assert got[i] == pytest.approx((len(held), sum(held), density)), i
+    assert got[1][0] > got[4][0] > 0 and got[2][0] > 0 and got[3] == (0, 0.0, 0.0)
+
+
+@pytest.mark.parametrize("sf", ["odd", "sf0.1"])
+def test_charging_of_built_up_areas(spark, data_root, sf):
+    directory = f"{data_root}/{sf}"
+    polygons = areas.mapped_areas(spark, directory).collect()
+    points = [r for r in devices.charge_point_register(spark, directory).collect() if r.latitude is not None and r.longitude is not None]
+    got = {r.feature_id: (r.devices, r.total_kw) for r in areas.built_up_area_charging(spark, directory).collect()}
+    want = {}
+    for area in polygons:
+        rings = _rings(area.geometry)
+        xs, ys = [x for x, _ in rings[0]], [y for _, y in rings[0]]
+        held = [p.max_kw or 0.0 for p in points if min(xs) <= p.longitude <= max(xs) and min(ys) <= p.latitude <= max(ys)
+                and _inside_by_hand(p.longitude, p.latitude, rings)]
+        want[area.feature_id] = (len(held), pytest.approx(sum(held)))
+    assert got == want and want
+
+
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 def test_colocation_matches_every_pair(spark, data_root, sf):
     small_dir = f"{data_root}/{sf}"
