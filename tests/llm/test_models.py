@@ -50,7 +50,8 @@ def test_word_classes_rest_on_every_document(spark):
     n = 12_000
     docs = spark.range(n).selectExpr("id AS doc_id", f"concat('a', id * 7 % {maxent.ANCHORS}, ' w', id) AS text")
     words = [f"a{k}".encode() for k in range(maxent.ANCHORS)] + [f"w{i}".encode() for i in range(n)]
-    classes = maxent.word_classes(docs, words)[maxent.ANCHORS:]
+    lines = maxent.numbered(docs, F.lit(True), words)
+    classes = maxent.word_classes(lines, len(words))[maxent.ANCHORS:]
     assert classes.tolist() == [i * 7 % maxent.ANCHORS for i in range(n)]
 
 
