@@ -76,6 +76,23 @@ def test_search_equals_all_pairs(spark):
     assert topk.top_k(vectors.where("false"), vectors.where("false")).count() == 0
 
 
+def test_search_across_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(topk, "BLOCK_ROWS", 16)
+    name = "spark.sql.adaptive.coalescePartitions.enabled"  # so that the blocks are not all met by one task
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        dice = random.Random(5)
+        known = {i: [dice.randint(-200, 200) for _ in range(6)] for i in range(150)}
+        vectors = spark.createDataFrame(list(known.items()), "vec_id long, vec array<long>")
+        found = {(r.query_id, r.rank): (r.vec_id, r.score) for r in topk.top_k(vectors, vectors.where("vec_id % 5 = 0")).collect()}
+    finally:
+        spark.conf.set(name, before)
+    for q in range(0, 150, 5):
+        scores = sorted((-sum(a * b for a, b in zip(known[q], v)), i) for i, v in known.items() if i != q)
+        assert [found[q, n] for n in range(1, 6)] == [(i, -s) for s, i in scores[:5]]
+
+
 def test_every_underfull_sequence_gets_its_turn():
     # the emptiest sequences can change nothing among themselves, only with fuller ones
     groups = [[26, 26, 26]] * 10 + [[12, 68]] * 40

@@ -6,7 +6,8 @@ total score of a candidate is the sum of its scores in all parts.
 1. Each part gives its best candidates for every query. Their total scores are looked up, and the
    k-th best of them is a safe cutoff: no result can score less.
 2. Every query gets its cutoff. A total that reaches it needs a score of at least cutoff / parts in
-   some part, so each part returns just the entries that do.
+   some part, so each part returns just the entries that do. A block holds all parts of its vectors
+   and drops the entries whose other parts leave them short of the cutoff.
 3. The totals of the entries that came back are resolved exactly and ranked.
 
 Equal vectors are searched once and expanded to rows at the end, so a vector that a third of the
@@ -55,12 +56,15 @@ def part_scores(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 def search_blocks(queries: DataFrame, rows: DataFrame, width: int, parts: int, keep: int | None) -> DataFrame:
     """Entries ``query, part, v, score`` of every part: the ``keep`` best of each block, or with
-    ``keep`` None all that reach their query's share of ``queries.cutoff``."""
+    ``keep`` None all that reach their query's share of ``queries.cutoff`` and whose other parts do
+    not leave them short of it."""
     n_rows, n_queries = rows.count(), queries.count()
     down, across = -(-n_rows // BLOCK_ROWS) or 1, -(-n_queries // BLOCK_ROWS) or 1
+    # both sides number their blocks with the same type: equal numbers of two types are dealt to different tasks
     spread = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    left = rows.select(F.pmod("v", F.lit(down)).alias("i"), spread(across).alias("j"), "v", "vec")
-    right = queries.select(spread(down).alias("i"), F.pmod("v", F.lit(across)).alias("j"), "v", "vec", "cutoff")
+    own = lambda n: F.pmod("v", F.lit(n)).cast("int")
+    left = rows.select(own(down).alias("i"), spread(across).alias("j"), "v", "vec")
+    right = queries.select(spread(down).alias("i"), own(across).alias("j"), "v", "vec", "cutoff")
     bounds = np.linspace(0, width, parts + 1).astype(int)
 
     def search(block: pa.Table, asked: pa.Table) -> pa.Table:
@@ -68,10 +72,12 @@ def search_blocks(queries: DataFrame, rows: DataFrame, width: int, parts: int, k
         if block.num_rows and asked.num_rows:
             x, q = matrix(block["vec"], width), matrix(asked["vec"], width)
             names, queries_ = block["v"].to_numpy(), asked["v"].to_numpy()
-            for part, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
-                scores = part_scores(q[:, a:b], x[:, a:b])
+            lists = [part_scores(q[:, a:b], x[:, a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+            cutoff = asked["cutoff"].to_numpy()[:, None]
+            hopeful = sum(lists) >= cutoff if keep is None else None
+            for part, scores in enumerate(lists):
                 if keep is None:
-                    at = np.nonzero(scores * parts >= asked["cutoff"].to_numpy()[:, None])
+                    at = np.nonzero(hopeful & (scores * parts >= cutoff))
                 else:
                     best = np.argpartition(-scores, min(keep, len(names)) - 1, 1)[:, :keep]
                     at = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
