@@ -11,7 +11,7 @@ from datetime import timedelta
 import duckdb
 import pytest
 
-from tidewater.operators.nearest import RADIUS_KM, nearest
+from tidewater.operators.nearest import RADIUS_KM, cubes_of, hopeful, nearest
 from tidewater.operators.rank import with_previous
 from tidewater.plans import carbon, catalogue, devices, gas
 
@@ -121,6 +121,14 @@ def test_nearest_equals_all_pairs(spark, n_places):
         assert distances[r.place_id] == pytest.approx(r.distance_km, abs=1e-6) and r.place_id != "p000"
 
 
+def test_far_points_look_at_few_places(spark):
+    dice = random.Random(3)
+    places = spark.createDataFrame([(dice.uniform(50, 56), dice.uniform(-4, 2)) for _ in range(3000)], "lat double, lon double")
+    points = spark.createDataFrame([(0.0, 0.0, 2.0), (-40.0, 170.0, 2.0)], "lat double, lon double, most double")
+    cubes = cubes_of(places, 9)
+    assert cubes.count() > 800 and hopeful(points.crossJoin(cubes)).count() < 100
+
+
 def test_nothing_near(spark):
     none = spark.createDataFrame([], "place_id string, lat double, lon double")
     assert nearest(spark.createDataFrame([(1.0, 2.0)], "lat double, lon double"), none).count() == 0
