@@ -208,3 +208,30 @@ def test_long_chain_is_one_component(spark):
 def test_long_lists_flatten_completely(spark):
     df = spark.range(1).select(F.sequence(F.lit(1), F.lit(1500)).alias("n"))
     assert len(flatten_recursive(df).columns) == 1500
+
+
+def test_every_gas_run_has_the_latest_copy_of_its_window(spark):
+    from datetime import date, timedelta
+
+    from tidewater.plans import gas
+
+    rnd = random.Random(9)
+    first = date(2026, 1, 1)
+    rows = []
+    for i in range(300):  # every third id moves between gas days
+        home = rnd.randrange(12)
+        day = rnd.randrange(20) if i % 3 == 0 else home
+        rows.append((f"f{i % 90}" if i % 3 == 0 else f"g{i}", f"{first + timedelta(days=day)}T06:00:00+01:00", str(i),
+                     f"2026-02-{rnd.randint(1, 28):02d}T00:00:00Z", i))
+    flows = spark.createDataFrame(rows, "id string, periodFrom string, value string, lastUpdateDateTime string, fetched_at long")
+    days = [first + timedelta(days=n) for n in range(20)]
+    want = set()
+    for d in days:
+        seen = {}
+        for row in rows:
+            if d - timedelta(days=7) <= date.fromisoformat(row[1][:10]) <= d:
+                seen[row[0]] = max(seen.get(row[0], row), row, key=lambda r: (r[3], r[4]))
+        want |= {(d, *row) for row in seen.values()}
+    runs = gas.winners_per_run(flows, days)
+    got = [tuple(r) for r in runs.collect()]
+    assert len(got) == len(want) and set(got) == want

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.functions.text import INTEGER_TEXT
 from tidewater.lake.snapshots import stamp_of, write_snapshot
@@ -275,8 +276,8 @@ def gas_flows_weekly(spark: SparkSession, data_dir: str, as_of: date | None = No
 def gas_refresh_overwrite(spark: SparkSession, data_dir: str, fail_on_violation: bool = False) -> DataFrame:
     """Daily refreshes from the first to the last gas day, each overwriting silver.
 
-    The per-day windows of the whole backfill are computed in one job (each record joins the
-    eight run days whose window holds it) and written one version per day; the history rows
+    The per-day windows of the whole backfill are written in one job (each record joins the
+    eight run days whose window holds it), one version per day; the history rows
     are then committed in day order, so the final version is the last day's refresh.
     """
     flows = read_table(spark, data_dir, "gas_flows")
@@ -287,6 +288,38 @@ def gas_refresh_overwrite(spark: SparkSession, data_dir: str, fail_on_violation:
     return table.read().select("id", "pointKey", "directionKey", "periodFrom", "value", "lastUpdateDateTime")
 
 
+ROWS_PER_TASK = 100_000  # winners; each is written to up to eight versions
+
+
+def winners_per_run(flows: DataFrame, days: list[date]) -> DataFrame:
+    """``as_of`` and the columns of ``flows``: per run day and id the latest copy of its window.
+
+    The run on day d sees every copy whose gas day lies in d-7..d. Nearly every id has a single gas day, so
+    that one winner serves all its runs: it is shuffled once and fans out only where it is written. An id
+    whose copies name several gas days has a winner for each run.
+    """
+    spark = flows.sparkSession
+    flows = flows.withColumn("_day", gas_day()).where("_day IS NOT NULL")
+    payload = F.struct(*revision_order(), *[F.col(c) for c in flows.columns if c != "_day"])
+    columns = [c for c in flows.columns if c != "_day"]
+    spans = flows.groupBy("id").agg(F.min("_day").alias("first"), F.max("_day").alias("last"))
+    path = scratch_dir(spark, "moved-flows")
+    counted = Observation()
+    spans.observe(counted, F.count(F.lit(1)).alias("ids")).where("first < last").select(F.col("id").alias("moved")).write.parquet(path)
+    moved = spark.read.schema(T.StructType([T.StructField("moved", flows.schema["id"].dataType)])).parquet(path)
+    runs = F.explode(F.sequence("_day", F.date_add("_day", 7))).alias("as_of")
+
+    single = flows.groupBy("id").agg(F.max(payload).alias("best"), F.min("_day").alias("_day"), F.max("_day").alias("last"))
+    # neighbouring gas days share a task, so that a task writes to few versions
+    tasks = max(8, -(-(counted.get["ids"] or 0) // ROWS_PER_TASK))
+    single = single.where("_day = last").select("_day", "best").repartitionByRange(tasks, "_day", F.xxhash64("best.id"))
+    several = flows.join(moved, flows["id"].eqNullSafe(moved["moved"]), "left_semi")
+    several = several.groupBy("id", "_day").agg(F.max(payload).alias("best")).select("id", "best", runs)
+    several = several.where(F.col("as_of").isin(days)).groupBy("as_of", "id").agg(F.max("best").alias("best"))
+    found = single.select(runs, "best").where(F.col("as_of").isin(days)).union(several.select("as_of", "best"))
+    return found.select("as_of", *[F.col(f"best.{c}").alias(c) for c in columns])
+
+
 def backfill_refresh(spark: SparkSession, flows: DataFrame, table: VersionedTable, first: date, last: date,
                      fail_on_violation: bool = False) -> int:
     """Publish one version for each day that has none yet; returns how many these were."""
@@ -297,15 +330,7 @@ def backfill_refresh(spark: SparkSession, flows: DataFrame, table: VersionedTabl
     days = [d for d in days if f"as_of={d.isoformat()}" not in published]
     if not days:
         return 0
-    # the run on day d sees every copy whose gas day lies in d-7..d, so the winner of (d, id) is
-    # the latest copy over the gas days of that id inside the window: fold copies per (id, gas
-    # day) first, then fan only the winners out to the eight run days that include them
-    payload = F.struct(*revision_order(), *[F.col(c) for c in flows.columns])
-    per_gas_day = flows.groupBy("id", gas_day().alias("_day")).agg(F.max(payload).alias("best"))
-    run_days = per_gas_day.select("id", "best", F.explode(F.sequence("_day", F.date_add("_day", 7))).alias("as_of")) \
-        .where(F.col("as_of").isin(days))
-    per_day = run_days.groupBy("as_of", "id").agg(F.max("best").alias("best")).select(
-        "as_of", *[F.col(f"best.{c}").alias(c) for c in flows.columns])
+    per_day = winners_per_run(flows, days)
     if fail_on_violation:
         C.fail_on_violations(per_day, value_rules(), ["as_of", "id"], "gas_flows")
     accepted, _ = C.split(per_day, value_rules())
