@@ -14,7 +14,7 @@ from tidewater.plans import carbon, devices, gas
 from tidewater.session import read_table, scratch_dir
 from tidewater.streaming.upserts import append_stream, read_upserts, run_upsert_stream, stage_by_time
 
-FILES_PER_TRIGGER = 2
+FILES_PER_TRIGGER = 2  # at least; a long landing folder is read in about as few batches as a short one
 
 
 def _two_phase(spark: SparkSession, table: DataFrame, time_col: str, purpose: str, run) -> str:
@@ -34,7 +34,9 @@ def _two_phase(spark: SparkSession, table: DataFrame, time_col: str, purpose: st
 
 
 def _stream(spark: SparkSession, root: str, schema) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_TRIGGER).parquet(f"{root}/landing")
+    landed = len(spark.read.schema(schema).parquet(f"{root}/landing").inputFiles())
+    files = max(FILES_PER_TRIGGER, landed // 4)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files).parquet(f"{root}/landing")
 
 
 def gas_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

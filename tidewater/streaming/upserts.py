@@ -18,14 +18,20 @@ from pyspark.sql import functions as F
 from tidewater.session import path_exists
 
 
+ROWS_PER_FILE = 100_000
+
+
 def stage_by_time(df: DataFrame, path: str, time_col: str, files: int, lower=None, upper=None) -> None:
-    """Land rows as ``files`` Parquet files split by ``time_col`` ranges (a landing folder to
-    stream from); ``lower``/``upper`` pick a slice of time for staged arrival."""
+    """Land rows as Parquet files split by ``time_col`` ranges (a landing folder to stream from):
+    ``files`` of them, or more where these would hold too many rows. ``lower``/``upper`` pick a
+    slice of time for staged arrival."""
     if lower is not None:
         df = df.where(F.col(time_col) >= F.lit(lower))
     if upper is not None:
         df = df.where(F.col(time_col) < F.lit(upper))
-    df.repartitionByRange(files, time_col).write.mode("append").parquet(path)
+    files = max(files, -(-df.count() // ROWS_PER_FILE))
+    # rows of one time may fill several files
+    df.repartitionByRange(files, time_col, F.xxhash64(*df.columns)).write.mode("append").parquet(path)
 
 
 def run_upsert_stream(
